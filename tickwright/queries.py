@@ -349,3 +349,103 @@ def restart_pending_fetches(spark: SparkSession, root: str, day: str | None = No
     summaries = book.parsed.where(F.col("run_date") == d).select(
         "requested_symbol", "run_date", "accepted")
     return universe.pending_fetches(book.landed.listings(), summaries, log, d)
+
+
+# ---------------------------------------------------------------- stored jobs
+
+
+def job_folder(spark: SparkSession, job: str, root: str) -> str:
+    """Stable output folder of ``job`` for the landed folder ``root``.
+
+    It lives under the session's checkpoint folder, so a rerun finds the
+    state of an earlier, possibly stopped, run.
+    """
+    import zlib
+
+    from tickwright.session import work_root
+    tag = f"{zlib.crc32(root.rstrip('/').encode()):08x}"
+    return f"{work_root(spark)}/{job}/{tag}"
+
+
+def dated_snapshot_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write each run's bars as a CSV snapshot under its run date; rows written per run."""
+    from tickwright.sources import snapshots
+    out = out or job_folder(spark, "dated_snapshot_export", root)
+    snapshots.write_dated_snapshots(
+        bars.distinct_bars(QuoteBook(spark, root).bars), f"{out}/snapshots")
+    return snapshots.snapshot_row_counts(spark, f"{out}/snapshots")
+
+
+def load_bars_snapshot(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Bulk-load the staged CSV snapshots into the typed fact table, replacing it."""
+    from tickwright.sources import snapshots, storage
+    out = out or job_folder(spark, "load_bars_snapshot", root)
+    snapshots.write_dated_snapshots(
+        bars.distinct_bars(QuoteBook(spark, root).bars), f"{out}/snapshots")
+    loaded = snapshots.enforce_symbol_width(
+        snapshots.read_dated_snapshots(spark, f"{out}/snapshots"))
+    storage.replace_table(loaded, f"{out}/fact")
+    return storage.read_table(spark, f"{out}/fact")
+
+
+def daily_refresh(spark: SparkSession, root: str, as_of: str | None = None,
+                  out: str | None = None) -> DataFrame:
+    """Run the daily job and return its stored trailing returns."""
+    from tickwright.plans.daily_refresh import run_daily_refresh
+    out = out or job_folder(spark, "daily_refresh", root)
+    return run_daily_refresh(spark, root, out, as_of)
+
+
+def incremental_bar_merge(spark: SparkSession, root: str, day: str | None = None,
+                          out: str | None = None) -> DataFrame:
+    """Merge one run's bars into the stored fact table built from earlier runs."""
+    from tickwright.plans import merge
+    from tickwright.schemas import FACT_COLUMNS
+    from tickwright.sources.storage import read_table, table_exists
+    out = out or job_folder(spark, "incremental_bar_merge", root)
+    docs = QuoteBook(spark, root).landed.quote_docs()
+    d = day or docs.agg(F.max("run_date")).first()[0]
+    fact_path = f"{out}/fact"
+    if not table_exists(spark, fact_path):
+        merge.seed_fact(spark, docs.where(F.col("run_date") < F.lit(str(d)).cast("date")),
+                        fact_path)
+    merge.merge_run(spark, docs, fact_path, f"{out}/merges", d)
+    return read_table(spark, fact_path).select(*FACT_COLUMNS)
+
+
+def backfill_daily_runs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Replay every run date in order; per run, fact rows, inserted and updated keys."""
+    from tickwright.plans import merge
+    out = out or job_folder(spark, "backfill_daily_runs", root)
+    return merge.run_backfill(spark, QuoteBook(spark, root).landed.quote_docs(), out)
+
+
+# ---------------------------------------------------------------- streams
+
+
+def stream_quote_bars(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The fact table kept current from landed documents read as a stream."""
+    from tickwright.streaming import jobs
+    out = out or job_folder(spark, "stream_quote_bars", root)
+    return jobs.stream_quote_bars(spark, f"{root.rstrip('/')}/quote_docs.parquet", out)
+
+
+def stream_split_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The clean split table maintained from split records read as a stream."""
+    from tickwright.streaming import jobs
+    out = out or job_folder(spark, "stream_split_events", root)
+    return jobs.stream_split_events(spark, f"{root.rstrip('/')}/split_events.parquet", out)
+
+
+def stream_run_progress(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Live per-run counts of distinct documents landed and accepted."""
+    from tickwright.streaming import jobs
+    out = out or job_folder(spark, "stream_run_progress", root)
+    return jobs.stream_run_progress(spark, f"{root.rstrip('/')}/quote_docs.parquet", out)
+
+
+def stream_fetch_failures(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Live per-run tally of fetch attempts and failures."""
+    from tickwright.streaming import jobs
+    out = out or job_folder(spark, "stream_fetch_failures", root)
+    return jobs.stream_fetch_failures(spark, f"{root.rstrip('/')}/fetch_log.parquet", out)
