@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickwright.operators import adjust, bars, documents, splits
 from tickwright.schemas import FACT_COLUMNS
+from tickwright.session import apply_job_conf
 from tickwright.sources.tables import Landed
 
 
@@ -26,6 +27,7 @@ class QuoteBook:
 
     def __init__(self, spark: SparkSession, root: str, as_of: str | None = None,
                  known_by: str | None = None):
+        apply_job_conf(spark)
         self.spark = spark
         self.landed = Landed(spark, root)
         self._as_of = as_of

@@ -7,6 +7,8 @@ machine-local folder on its own.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,28 +48,33 @@ def apply_job_conf(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder configured for this session, if any."""
+    """The shared checkpoint folder configured for this session, if any.
+
+    On a single-machine (``local``) master with no folder configured, a new
+    temporary folder is made and set; on a cluster nothing is guessed.
+    """
     sc = spark.sparkContext
-    d = sc.getCheckpointDir()
-    if d:
-        return d
     d = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
-    if d:
-        sc.setCheckpointDir(d)
+    if not d and sc.getCheckpointDir():
         return sc.getCheckpointDir()
+    if not d and sc.master.startswith("local"):
+        d = tempfile.mkdtemp(prefix="tickwright-")
+        spark.conf.set("spark.checkpoint.dir", d)
+    if d:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(d)
+        return d.rstrip("/")
     return None
 
 
 def work_root(spark: SparkSession) -> str:
     """Folder for stored tables and stream state: the configured checkpoint folder."""
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir")
-    if not d:
-        d = checkpoint_root(spark)
+    apply_job_conf(spark)
+    d = checkpoint_root(spark)
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs that store tables need a "
                            "shared folder")
-    return d.rstrip("/")
+    return d
 
 
 def materialize(df: DataFrame) -> DataFrame:
