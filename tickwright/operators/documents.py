@@ -56,6 +56,20 @@ def _volume_problem(bars: Column) -> Column:
     return ~F.forall(bars, lambda b: integer_numeral(b[VOLUME_KEY]))
 
 
+def spread_for_parse(docs: DataFrame) -> DataFrame:
+    """Give the CPU-heavy JSON parse at least one task per core.
+
+    Landed tables are normally many files and scan into far more splits
+    than cores, and then nothing changes. A table stored as a few large
+    row groups scans into fewer splits than cores; only then are the rows
+    dealt round-robin over the default parallelism before parsing.
+    """
+    want = docs.sparkSession.sparkContext.defaultParallelism
+    if docs.rdd.getNumPartitions() < want:
+        return docs.repartition(want)
+    return docs
+
+
 def parse_documents(docs: DataFrame) -> DataFrame:
     """Parse each landed document and decide its fate.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickwright.operators import adjust, bars, documents, splits
 from tickwright.schemas import FACT_COLUMNS
-from tickwright.session import apply_job_conf
+from tickwright.session import apply_job_conf, materialize
 from tickwright.sources.tables import Landed
 
 
@@ -63,7 +63,7 @@ class QuoteBook:
     # ---- documents and bars --------------------------------------------
     @cached_property
     def parsed(self) -> DataFrame:
-        return documents.parse_documents(self.docs)
+        return documents.parse_documents(documents.spread_for_parse(self.docs))
 
     @cached_property
     def bars(self) -> DataFrame:
@@ -72,7 +72,13 @@ class QuoteBook:
 
     @cached_property
     def fact_full(self) -> DataFrame:
-        return bars.latest_bars(self.bars)
+        """The fact table, computed once and checkpointed.
+
+        Adjusted prices, first dates, the latest date and the returns all
+        read it; without the checkpoint each of them would parse every
+        document again.
+        """
+        return materialize(bars.latest_bars(self.bars))
 
     @cached_property
     def fact(self) -> DataFrame:

@@ -22,6 +22,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -85,5 +86,11 @@ def materialize(df: DataFrame) -> DataFrame:
     to memory and disk; lost blocks are recomputed from lineage.
     """
     if checkpoint_root(df.sparkSession):
-        return df.checkpoint(eager=True)
+        # Writing a checkpoint recomputes its input unless the rows are held
+        # while the first pass runs; they are released once written.
+        held = df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return held.checkpoint(eager=True)
+        finally:
+            held.unpersist()
     return df.persist(StorageLevel.MEMORY_AND_DISK)
