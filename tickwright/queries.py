@@ -271,11 +271,19 @@ def daily_return_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def n_month_return(spark: SparkSession, root: str, months: int = -1,
-                   as_of: str | None = None) -> DataFrame:
-    """Percent change of each symbol's adjusted close over ``months`` (signed)."""
+                   as_of: str | None = None, table: str | None = None) -> DataFrame:
+    """Percent change of each symbol's adjusted close over ``months`` (signed).
+
+    With ``table`` the result is stored in the session catalog under that
+    name, replacing it, and the stored table is returned.
+    """
     book = QuoteBook(spark, root)
     anchor = F.lit(as_of).cast("date") if as_of else book.as_of()
-    return returns.n_month_return(book.adjusted, months, anchor)
+    result = returns.n_month_return(book.adjusted, months, anchor)
+    if table is None:
+        return result
+    result.write.mode("overwrite").format("parquet").saveAsTable(table)
+    return spark.table(table)
 
 
 def multi_horizon_returns(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
