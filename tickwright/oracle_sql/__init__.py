@@ -4,7 +4,8 @@ The statements run over the landed tables registered as views under their
 own names. They are written independently of the Spark jobs (acceptance,
 for instance, is a GROUP BY over unnested bars rather than per-document
 array functions) and serve as tests of them. A line ``-- @bars`` is
-replaced by the shared document and bar CTEs in ``bars_prelude.sql``.
+replaced by the shared document and bar CTEs in ``bars_prelude.sql``;
+earlier CTEs named like a landed table narrow what the prelude reads.
 """
 
 from __future__ import annotations
@@ -22,6 +23,24 @@ def reference_sql(name: str) -> str:
     return text
 
 
+# Jobs whose rows equal another job's rows.
+SAME_ROWS = {
+    "daily_refresh": "multi_horizon_returns",
+    "incremental_bar_merge": "latest_bars",
+    "stream_quote_bars": "latest_bars",
+    "stream_split_events": "split_history_refresh",
+    "stream_fetch_failures": "fetch_failure_summary",
+    "unpivot_split_matrix": "combined_splits",
+}
+
+
+def statement_for(job: str) -> str:
+    """The reference statement whose rows the job ``job`` returns."""
+    return reference_sql(SAME_ROWS.get(job, job))
+
+
 def available() -> list[str]:
     """Names of the jobs that have a reference statement."""
-    return sorted(p.stem for p in HERE.glob("*.sql") if p.stem != "bars_prelude")
+    own = {p.stem for p in HERE.glob("*.sql") if p.stem not in ("bars_prelude",
+                                                                "combined_splits")}
+    return sorted(own | set(SAME_ROWS))

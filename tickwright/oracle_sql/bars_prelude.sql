@@ -1,4 +1,4 @@
-WITH docs AS (
+docs AS (
     SELECT DISTINCT payload_id, requested_symbol, run_date, fetched_at, http_status, body
     FROM quote_docs
 ),

@@ -1,3 +1,4 @@
+WITH
 -- @bars
 SELECT payload_id, symbol, last_refreshed, bar_count, reason IS NULL AS accepted
 FROM verdicts

@@ -1,3 +1,4 @@
+WITH
 -- @bars
 SELECT run_date, count(*) AS docs,
        count(*) FILTER (WHERE reason IS NULL) AS accepted,

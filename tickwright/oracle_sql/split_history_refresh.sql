@@ -1,2 +1,3 @@
+WITH
 -- @bars
 SELECT * FROM clean_splits
