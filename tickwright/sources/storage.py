@@ -5,17 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+def _clustered(df: DataFrame, partition_by: list[str] | None,
+               sort_by: list[str] | None) -> DataFrame:
+    # Rebalancing on the partition columns gives each folder few files while
+    # adaptive execution splits a folder too large for one task; sorting
+    # inside each file keeps row-group statistics narrow for later filters.
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
+    if sort_by:
+        df = df.sortWithinPartitions(*sort_by)
+    return df
+
+
+def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                  sort_by: list[str] | None = None) -> None:
     """Replace the table at ``path`` in full with the rows of ``df``."""
-    w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    w = _clustered(df, partition_by, sort_by).write.mode("overwrite").option(
+        "partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str],
+                       sort_by: list[str] | None = None) -> None:
     """Replace only the partitions of ``path`` that ``df`` has rows for."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_clustered(df, partition_by, sort_by).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
