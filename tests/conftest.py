@@ -24,6 +24,7 @@ def spark():
     s = _session({
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": ckpt,
+        "spark.sql.warehouse.dir": f"{ckpt}/warehouse",
         "spark.default.parallelism": "4",
     })
     s.sparkContext.setLogLevel("ERROR")

@@ -22,16 +22,19 @@ class QuoteBook:
 
     ``as_of`` limits documents to run dates at most that day (a literal
     date string or Column); ``known_by`` additionally limits documents and
-    split records to what had landed before the end of that day.
+    split records to what had landed before the end of that day. ``reuse``
+    says the job reads the fact table more than once, so it is checkpointed
+    after its first computation; a job that reads it once leaves it lazy.
     """
 
     def __init__(self, spark: SparkSession, root: str, as_of: str | None = None,
-                 known_by: str | None = None):
+                 known_by: str | None = None, reuse: bool = True):
         apply_job_conf(spark)
         self.spark = spark
         self.landed = Landed(spark, root)
         self._as_of = as_of
         self._known_by = known_by
+        self._reuse = reuse
 
     # ---- landed inputs -------------------------------------------------
     @cached_property
@@ -78,7 +81,8 @@ class QuoteBook:
         read it; without the checkpoint each of them would parse every
         document again.
         """
-        return materialize(bars.latest_bars(self.bars))
+        fact = bars.latest_bars(self.bars)
+        return materialize(fact) if self._reuse else fact
 
     @cached_property
     def fact(self) -> DataFrame:

@@ -105,7 +105,7 @@ def calendar_parts_of_bar_dates(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_bars(spark: SparkSession, root: str) -> DataFrame:
     """The fact table: one bar per symbol and date from the latest landing."""
-    return QuoteBook(spark, root).fact
+    return QuoteBook(spark, root, reuse=False).fact
 
 
 def bar_revisions(spark: SparkSession, root: str) -> DataFrame:
@@ -115,7 +115,7 @@ def bar_revisions(spark: SparkSession, root: str) -> DataFrame:
 
 def first_bar_date(spark: SparkSession, root: str) -> DataFrame:
     """First trading date and bar count of each symbol in the fact table."""
-    return QuoteBook(spark, root).first_dates
+    return QuoteBook(spark, root, reuse=False).first_dates
 
 
 def latest_bar_date(spark: SparkSession, root: str) -> DataFrame:
@@ -135,22 +135,22 @@ def coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def price_sanity_violations(spark: SparkSession, root: str) -> DataFrame:
     """Fact bars with impossible prices or volume, with the first rule broken."""
-    return quality.price_sanity_violations(QuoteBook(spark, root).fact)
+    return quality.price_sanity_violations(QuoteBook(spark, root, reuse=False).fact)
 
 
 def weekly_bars(spark: SparkSession, root: str) -> DataFrame:
     """Weekly bars per symbol, keyed by the ISO week's Monday."""
-    return rollups.weekly_bars(QuoteBook(spark, root).fact)
+    return rollups.weekly_bars(QuoteBook(spark, root, reuse=False).fact)
 
 
 def monthly_bars(spark: SparkSession, root: str) -> DataFrame:
     """Monthly bars per symbol, keyed by the month's first day."""
-    return rollups.monthly_bars(QuoteBook(spark, root).fact)
+    return rollups.monthly_bars(QuoteBook(spark, root, reuse=False).fact)
 
 
 def listing_check(spark: SparkSession, root: str) -> DataFrame:
     """Fact symbols missing from the listings or trading outside their listed life."""
-    book = QuoteBook(spark, root)
+    book = QuoteBook(spark, root, reuse=False)
     return quality.listing_check(book.fact, book.landed.listings())
 
 
@@ -161,8 +161,8 @@ def snapshot_diff(spark: SparkSession, root: str, d2: str | None = None,
     new_day = F.lit(d2).cast("date") if d2 else docs.agg(F.max("run_date")).scalar()
     old_day = (F.lit(d1).cast("date") if d1 else
                docs.where(F.col("run_date") < new_day).agg(F.max("run_date")).scalar())
-    old = QuoteBook(spark, root, as_of=old_day).fact
-    new = QuoteBook(spark, root, as_of=new_day).fact
+    old = QuoteBook(spark, root, as_of=old_day, reuse=False).fact
+    new = QuoteBook(spark, root, as_of=new_day, reuse=False).fact
     return quality.snapshot_diff(old, new)
 
 
@@ -207,12 +207,23 @@ def unpivot_split_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def split_intervals(spark: SparkSession, root: str) -> DataFrame:
     """Per symbol, date ranges with the cumulative factor that divides their prices."""
-    return QuoteBook(spark, root).ranges()
+    return QuoteBook(spark, root, reuse=False).ranges()
+
+
+def split_intervals_inclusive(spark: SparkSession, root: str) -> DataFrame:
+    """Factor ranges that keep one-day ranges.
+
+    The stored ranges drop a range whose start is not before its end, so a
+    split falling the day after a symbol's first bar (or the day after an
+    earlier split) leaves that single day unadjusted. This variant keeps
+    those one-day ranges.
+    """
+    return QuoteBook(spark, root, reuse=False).ranges(drop_single_day=False)
 
 
 def earliest_split_interval(spark: SparkSession, root: str) -> DataFrame:
     """Each symbol's range from its first bar to the day before its first split."""
-    book = QuoteBook(spark, root)
+    book = QuoteBook(spark, root, reuse=False)
     return sp.earliest_ranges(book.splits, book.first_dates)
 
 
@@ -253,7 +264,7 @@ def split_adjusted_close_compatible(spark: SparkSession, root: str) -> DataFrame
 
 def split_price_jump_check(spark: SparkSession, root: str) -> DataFrame:
     """Each split against the price jump it should cause."""
-    book = QuoteBook(spark, root)
+    book = QuoteBook(spark, root, reuse=False)
     return quality.split_price_jumps(book.fact, sp.combined_splits(book.splits))
 
 
@@ -286,11 +297,30 @@ def n_month_return(spark: SparkSession, root: str, months: int = -1,
     return spark.table(table)
 
 
-def multi_horizon_returns(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
-    """Trailing adjusted returns over the past 1, 3, 6 and 12 months."""
+def multi_horizon_returns(spark: SparkSession, root: str, as_of: str | None = None,
+                          tables: dict[int, str] | None = None) -> DataFrame:
+    """Trailing adjusted returns over the past 1, 3, 6 and 12 months.
+
+    With ``tables`` (horizon to catalog table name) the rows are computed
+    once, checkpointed, and each horizon's (symbol, pct_change) rows replace
+    its named table; the stored rows are returned.
+    """
     book = QuoteBook(spark, root)
     anchor = F.lit(as_of).cast("date") if as_of else book.as_of()
-    return returns.returns_for_horizons(book.adjusted, anchor)
+    result = returns.returns_for_horizons(book.adjusted, anchor)
+    if not tables:
+        return result
+    from tickwright.session import materialize
+    result = materialize(result)
+    for months, name in tables.items():
+        (result.where(F.col("months") == months).select("symbol", "pct_change")
+         .write.mode("overwrite").format("parquet").saveAsTable(name))
+    stored = [spark.table(name).select("symbol", F.lit(months).cast("int").alias("months"),
+                                       "pct_change") for months, name in tables.items()]
+    out = stored[0]
+    for more in stored[1:]:
+        out = out.unionByName(more)
+    return out
 
 
 def top_movers(spark: SparkSession, root: str) -> DataFrame:
