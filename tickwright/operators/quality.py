@@ -154,17 +154,26 @@ def split_price_jumps(fact: DataFrame, splits: DataFrame) -> DataFrame:
                     .alias("implied_ratio")))
 
 
-def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Bars added or changed between two fact tables (null-safe value comparison)."""
+def snapshot_diff_from_bars(bars: DataFrame, old_day) -> DataFrame:
+    """Bars added or changed by the runs after ``old_day``, from one aggregate.
+
+    ``bars`` are the extracted bars of every run up to the newer day. Per
+    symbol and date, one grouped max keeps the latest landing overall (the
+    new table) and one keeps the latest among runs up to ``old_day`` (the
+    old table); the comparison of values is null-safe.
+    """
     cols = ["open", "high", "low", "close", "volume"]
-    o = old.select("symbol", "date", F.lit(True).alias("in_old"),
-                   *[F.col(c).alias(f"old_{c}") for c in cols])
-    j = new.select("symbol", "date", *cols).join(o, ["symbol", "date"], "left")
-    present = F.col("in_old").isNotNull()
+    cand = F.struct("fetched_at", "payload_id", *cols)
+    both = (bars.where(F.col("date").isNotNull())
+            .groupBy("symbol", "date")
+            .agg(F.max(cand).alias("new"),
+                 F.max(F.when(F.col("run_date") <= old_day, cand)).alias("old")))
     changed = F.lit(False)
     for c in cols:
-        changed = changed | ~F.col(c).eqNullSafe(F.col(f"old_{c}"))
-    return (j.where(~present | changed)
+        changed = changed | ~F.col("new")[c].eqNullSafe(F.col("old")[c])
+    present = F.col("old").isNotNull()
+    return (both.where(~present | changed)
             .select("symbol", "date",
                     F.when(present, "changed").otherwise("added").alias("change"),
-                    F.col("old_close"), F.col("close").alias("new_close")))
+                    F.col("old")["close"].alias("old_close"),
+                    F.col("new")["close"].alias("new_close")))

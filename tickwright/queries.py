@@ -156,14 +156,20 @@ def listing_check(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_diff(spark: SparkSession, root: str, d2: str | None = None,
                   d1: str | None = None) -> DataFrame:
-    """Bars a run added or changed in the fact table, against the previous run."""
-    docs = QuoteBook(spark, root).landed.quote_docs()
+    """Bars a run added or changed in the fact table, against the previous run.
+
+    Both fact tables come from one pass: a single grouped aggregate keeps,
+    per symbol and date, the latest landing among runs up to ``d1`` and the
+    latest among runs up to ``d2``, so documents are parsed once and bars
+    shuffled once.
+    """
+    book = QuoteBook(spark, root)
+    docs = book.landed.quote_docs()
     new_day = F.lit(d2).cast("date") if d2 else docs.agg(F.max("run_date")).scalar()
     old_day = (F.lit(d1).cast("date") if d1 else
                docs.where(F.col("run_date") < new_day).agg(F.max("run_date")).scalar())
-    old = QuoteBook(spark, root, as_of=old_day, reuse=False).fact
-    new = QuoteBook(spark, root, as_of=new_day, reuse=False).fact
-    return quality.snapshot_diff(old, new)
+    upto_new = QuoteBook(spark, root, as_of=new_day)
+    return quality.snapshot_diff_from_bars(upto_new.bars, old_day)
 
 
 # ---------------------------------------------------------------- splits
