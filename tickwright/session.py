@@ -43,11 +43,18 @@ def build_session(master: str | None = None, app_name: str = "tickwright",
     return spark
 
 
+# Runtime settings a job needs even in a session it did not build. The
+# session time zone is left alone: dates are derived from instants in UTC
+# explicitly wherever a calendar day matters.
+JOB_RUNTIME_CONF = ("spark.sql.mapKeyDedupPolicy",
+                    "spark.sql.streaming.stateStore.providerClass")
+
+
 def apply_job_conf(spark: SparkSession) -> None:
     """Apply the runtime SQL settings the jobs depend on to an existing session."""
-    for k, v in DEFAULT_CONF.items():
-        if k.startswith("spark.sql.") and not k.startswith("spark.sql.adaptive"):
-            spark.conf.set(k, v)
+    for k in JOB_RUNTIME_CONF:
+        if spark.conf.get(k, None) != DEFAULT_CONF[k]:
+            spark.conf.set(k, DEFAULT_CONF[k])
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:

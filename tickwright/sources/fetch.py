@@ -46,8 +46,8 @@ def fetch_documents(symbols: DataFrame, url_template: str, in_flight: int = 8,
             out = []
             for sym in batch["symbol"]:
                 status, body, err = transport(url_template.format(symbol=sym))
-                out.append((sym, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None),
-                            status, body, err))
+                out.append((sym, pd.Timestamp(_dt.datetime.now(_dt.timezone.utc)), status, body,
+                            err))
             yield pd.DataFrame(out, columns=["requested_symbol", "fetched_at", "http_status",
                                              "body", "error"])
 
