@@ -16,11 +16,23 @@ HERE = Path(__file__).parent
 
 
 def reference_sql(name: str) -> str:
-    """The reference statement for job ``name``."""
-    text = (HERE / f"{name}.sql").read_text()
-    if "-- @bars" in text:
-        text = text.replace("-- @bars", (HERE / "bars_prelude.sql").read_text().rstrip())
-    return text
+    """The reference statement for job ``name``.
+
+    A line ``-- @bars`` expands to the shared CTEs over ``quote_docs`` and
+    ``split_events``; ``-- @bars <docs> <events>`` reads two earlier CTEs
+    instead.
+    """
+    lines = (HERE / f"{name}.sql").read_text().splitlines()
+    prelude = (HERE / "bars_prelude.sql").read_text().rstrip()
+    out = []
+    for line in lines:
+        if line.startswith("-- @bars"):
+            names = line.split()[2:] or ["quote_docs", "split_events"]
+            out.append(prelude.replace("__QUOTE_DOCS__", names[0])
+                       .replace("__SPLIT_EVENTS__", names[1]))
+        else:
+            out.append(line)
+    return "\n".join(out) + "\n"
 
 
 # Jobs whose rows equal another job's rows.

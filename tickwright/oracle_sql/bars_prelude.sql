@@ -1,6 +1,6 @@
 docs AS (
     SELECT DISTINCT payload_id, requested_symbol, run_date, fetched_at, http_status, body
-    FROM quote_docs
+    FROM __QUOTE_DOCS__
 ),
 valid AS (
     SELECT payload_id, body FROM docs WHERE body IS NOT NULL AND json_valid(body)
@@ -99,7 +99,7 @@ clean_splits AS (
     SELECT DISTINCT upper(trim(symbol)) AS symbol,
            CAST(try_strptime(substr(split_at, 1, 10), '%Y-%m-%d') AS DATE) AS split_date,
            CAST(split_ratio AS DOUBLE) AS split_ratio
-    FROM split_events
+    FROM __SPLIT_EVENTS__
     WHERE regexp_full_match(substr(split_at, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
       AND try_strptime(substr(split_at, 1, 10), '%Y-%m-%d') IS NOT NULL
       AND split_ratio IS NOT NULL AND split_ratio > 0

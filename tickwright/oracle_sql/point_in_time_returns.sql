@@ -1,12 +1,13 @@
-WITH pit AS (SELECT max(run_date) AS d FROM main.quote_docs),
-quote_docs AS (
-    SELECT q.* FROM main.quote_docs q, pit
-    WHERE q.run_date <= pit.d AND q.fetched_at < CAST(pit.d + 1 AS TIMESTAMP)
+WITH pit AS (SELECT max(run_date) AS d FROM quote_docs),
+known_docs AS (
+    SELECT q.* FROM quote_docs q, pit
+    WHERE q.run_date <= pit.d AND q.fetched_at < timezone('UTC', CAST(pit.d + 1 AS TIMESTAMP))
 ),
-split_events AS (
-    SELECT e.* FROM main.split_events e, pit WHERE e.recorded_at < CAST(pit.d + 1 AS TIMESTAMP)
+known_events AS (
+    SELECT e.* FROM split_events e, pit
+    WHERE e.recorded_at < timezone('UTC', CAST(pit.d + 1 AS TIMESTAMP))
 ),
--- @bars
+-- @bars known_docs known_events
 , horizons AS (
     SELECT m AS months, CAST(d + to_months(m) AS DATE) AS s FROM pit, (VALUES (-1), (-3), (-6), (-12)) v(m)
 ), bases AS (
