@@ -126,3 +126,14 @@ def test_top_movers_ties_to_smaller_symbol(spark):
     got = [(x["rank"], x["symbol"]) for x in returns.top_movers(r).orderBy("rank").collect()]
     assert got[:3] == [(1, "S02"), (2, "S05"), (3, "S08")]
     assert len(got) == 10 and "NUL" not in {s for _, s in got}
+
+
+def test_warehouse_compatible_adjustment(split_df, fact_df):
+    whole = splits.split_ranges(split_df, splits.first_bar_dates(fact_df), factor_scale=0)
+    got = {(x["symbol"], x["date"]): (x["split_close_price"], x["failure"])
+           for x in adjust.adjust_closes_compatible(fact_df, whole, True).collect()}
+    assert got[("CCC", D("2024-06-07"))] == (100.0, None)
+    assert got[("DDD", D("2024-06-10"))] == (80.0, None)
+    assert got[("AAA", D("2020-08-28"))] == (10.0, None)
+    assert got[("GGG", D("2024-06-07"))] == (25.0, None)
+    assert got[("FFF", D("2024-06-07"))] == (None, "division_by_zero")

@@ -18,8 +18,7 @@ def ranges_are_small(splits: DataFrame, limit: int = BROADCAST_MAX_RANGES) -> bo
     return splits.limit(limit + 1).count() <= limit
 
 
-def adjust_closes(fact: DataFrame, ranges: DataFrame, broadcast_ranges: bool,
-                  factor_decimal: bool = False) -> DataFrame:
+def adjust_closes(fact: DataFrame, ranges: DataFrame, broadcast_ranges: bool) -> DataFrame:
     """Every fact bar with its split-adjusted close.
 
     A bar whose date lies in one of its symbol's ranges (both ends
@@ -38,16 +37,34 @@ def adjust_closes(fact: DataFrame, ranges: DataFrame, broadcast_ranges: bool,
     cond = ((fact["symbol"] == r["r_symbol"])
             & (fact["date"] >= r["valid_from"]) & (fact["date"] <= r["valid_to"]))
     joined = fact.join(r, cond, "left")
-    if factor_decimal:
-        zero = F.col("factor") == 0
-        adjusted = F.when(zero, F.raise_error(F.lit("split factor rounds to zero"))).otherwise(
-            round_half_up_2(F.col("close") / F.col("factor")))
-    else:
-        adjusted = round_half_up_2(F.col("close") / F.col("factor"))
+    adjusted = round_half_up_2(F.col("close") / F.col("factor"))
     return joined.select("symbol", "date", "close",
                          F.coalesce(adjusted, F.col("close")).alias("split_close_price"))
 
 
+def adjust_closes_compatible(fact: DataFrame, whole_ranges: DataFrame,
+                             broadcast_ranges: bool) -> DataFrame:
+    """Adjusted closes as the original warehouse computed them.
+
+    ``whole_ranges`` carry factors rounded to whole numbers (its decimal cast
+    of scale 0), so a reverse split can round to a zero factor. The
+    warehouse's statement failed there; here those bars get a null adjusted
+    close and ``failure = 'division_by_zero'`` while the others are kept.
+    """
+    r = whole_ranges.select(F.col("symbol").alias("r_symbol"), "valid_from", "valid_to",
+                            "factor")
+    if broadcast_ranges:
+        r = F.broadcast(r)
+    cond = ((fact["symbol"] == r["r_symbol"])
+            & (fact["date"] >= r["valid_from"]) & (fact["date"] <= r["valid_to"]))
+    j = fact.join(r, cond, "left")
+    zero = F.coalesce(F.col("factor") == 0, F.lit(False))
+    adjusted = F.when(~zero, F.coalesce(round_half_up_2(F.col("close") / F.col("factor")),
+                                        F.col("close")))
+    return j.select("symbol", "date", "close", adjusted.alias("split_close_price"),
+                    F.when(zero, "division_by_zero").alias("failure"))
+
+
 def daily_returns(adjusted: DataFrame) -> DataFrame:
     """Day-over-day percent change of each symbol's adjusted close.
 

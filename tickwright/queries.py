@@ -254,18 +254,9 @@ def split_adjusted_close_compatible(spark: SparkSession, root: str) -> DataFrame
     null adjusted close and ``failure = 'division_by_zero'``.
     """
     book = QuoteBook(spark, root)
-    r = book.ranges(drop_single_day=True, factor_scale=0)
-    r = r.select(F.col("symbol").alias("r_symbol"), "valid_from", "valid_to", "factor")
-    if adjust.ranges_are_small(book.splits):
-        r = F.broadcast(r)
-    f = book.fact
-    j = f.join(r, (f["symbol"] == r["r_symbol"]) & f["date"].between(r["valid_from"],
-                                                                     r["valid_to"]), "left")
-    zero = F.coalesce(F.col("factor") == 0, F.lit(False))
-    adj = F.when(~zero, F.coalesce(F.round(F.col("close") / F.col("factor") * 100) / 100,
-                                   F.col("close")))
-    return j.select("symbol", "date", "close", adj.alias("split_close_price"),
-                    F.when(zero, "division_by_zero").alias("failure"))
+    whole = book.ranges(drop_single_day=True, factor_scale=0)
+    return adjust.adjust_closes_compatible(book.fact, whole,
+                                           adjust.ranges_are_small(book.splits))
 
 
 def split_price_jump_check(spark: SparkSession, root: str) -> DataFrame:
