@@ -8,7 +8,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from tickwright.operators import bars, documents
 
