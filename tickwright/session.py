@@ -8,6 +8,7 @@ machine-local folder on its own.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -90,16 +91,15 @@ def work_root(spark: SparkSession) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of a DataFrame that later steps read several times.
 
-    With a shared checkpoint folder the rows are written there (reliable
-    checkpoint, survives executor loss). Without one the rows are persisted
-    to memory and disk; lost blocks are recomputed from lineage.
+    With a shared checkpoint folder the rows are written there as a Parquet
+    table under a fresh name and read back: one job, and later reads get
+    column pruning and row-group skipping, which a serialized-row checkpoint
+    does not give. Without a folder the rows are persisted to memory and
+    disk; lost blocks are recomputed from lineage.
     """
-    if checkpoint_root(df.sparkSession):
-        # Writing a checkpoint recomputes its input unless the rows are held
-        # while the first pass runs; they are released once written.
-        held = df.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            return held.checkpoint(eager=True)
-        finally:
-            held.unpersist()
+    root = checkpoint_root(df.sparkSession)
+    if root:
+        path = f"{root}/tables/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return df.sparkSession.read.parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
