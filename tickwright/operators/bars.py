@@ -18,7 +18,6 @@ from tickwright.functions.numbers import round_half_even_2, to_price, to_volume
 from tickwright.schemas import (
     BAR_COLUMNS,
     CLOSE_KEY,
-    FACT_COLUMNS,
     HIGH_KEY,
     LOW_KEY,
     OPEN_KEY,
@@ -113,22 +112,3 @@ def latest_bars(bars: DataFrame) -> DataFrame:
         *[cal[c].alias(c) for c in ("year", "week_no", "month", "day_no")],
         b["payload_id"].alias("payload_id"),
         b["fetched_at"].alias("fetched_at"))
-
-
-def fact_table(bars: DataFrame) -> DataFrame:
-    """``latest_bars`` restricted to the fact columns (twelve bar columns and payload_id)."""
-    return latest_bars(bars).select(*FACT_COLUMNS)
-
-
-def merge_into_fact(existing: DataFrame, new_bars: DataFrame) -> DataFrame:
-    """Upsert new bar candidates into an existing fact table.
-
-    ``existing`` carries the fact columns plus ``fetched_at``; ``new_bars``
-    are ``extract_bars`` rows. A new row replaces an existing one only when it
-    landed later (ties to the greater payload id); new keys are inserted and
-    nothing is deleted. Merging the same rows twice changes nothing.
-    """
-    old = existing.select(*FACT_COLUMNS, "fetched_at")
-    new = latest_bars(new_bars).select(*FACT_COLUMNS, "fetched_at")
-    return latest_bars(old.unionByName(new.select(*old.columns)).withColumn(
-        "date_key", F.col("date").cast("string")))
