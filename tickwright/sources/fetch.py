@@ -10,14 +10,20 @@ be written before anything reads them, since Spark may rerun a task.
 from __future__ import annotations
 
 import datetime as _dt
+import sys
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The fetch runs in Python workers, which may not have this package
+# installed; its functions are shipped with the task instead.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LANDED_SCHEMA = ("requested_symbol string, fetched_at timestamp, http_status int, "
                  "body string, error string")
 
