@@ -137,3 +137,11 @@ def test_warehouse_compatible_adjustment(split_df, fact_df):
     assert got[("AAA", D("2020-08-28"))] == (10.0, None)
     assert got[("GGG", D("2024-06-07"))] == (25.0, None)
     assert got[("FFF", D("2024-06-07"))] == (None, "division_by_zero")
+
+
+def test_adjusted_newest_first_order(spark, data_dir):
+    from tickwright import queries as Q
+    rows = Q.adjusted_newest_first(spark, f"{data_dir}/odd").collect()
+    keys = [(r["date"], r["symbol"]) for r in rows]
+    assert keys == sorted(keys, key=lambda k: (-k[0].toordinal(), k[1].encode()))
+    assert len(rows) == Q.split_adjusted_close(spark, f"{data_dir}/odd").count()
