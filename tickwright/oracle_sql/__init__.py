@@ -39,6 +39,7 @@ def reference_sql(name: str) -> str:
 SAME_ROWS = {
     "daily_refresh": "multi_horizon_returns",
     "incremental_bar_merge": "latest_bars",
+    "fact_as_of": "latest_bars",
     "stream_quote_bars": "latest_bars",
     "stream_split_events": "split_history_refresh",
     "stream_fetch_failures": "fetch_failure_summary",

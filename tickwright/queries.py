@@ -455,6 +455,25 @@ def backfill_daily_runs(spark: SparkSession, root: str, out: str | None = None)
     return merge.run_backfill(spark, QuoteBook(spark, root).landed.quote_docs(), out)
 
 
+def fact_as_of(spark: SparkSession, root: str, day: str | None = None,
+               out: str | None = None) -> DataFrame:
+    """The fact table as it stood after run ``day`` (default: the latest run).
+
+    Reads the change log that ``backfill_daily_runs`` stores (replaying any
+    runs not yet stored): per symbol and date, the state left by the last
+    change at or before ``day``.
+    """
+    from tickwright.plans import merge
+    from tickwright.schemas import FACT_COLUMNS
+    from tickwright.sources.storage import read_table
+    out = out or job_folder(spark, "backfill_daily_runs", root)
+    docs = QuoteBook(spark, root).landed.quote_docs()
+    merge.run_backfill(spark, docs, out)
+    d = F.lit(day).cast("date") if day else docs.agg(F.max("run_date")).scalar()
+    changes = read_table(spark, f"{out}/changes").where(F.col("run_date") <= d)
+    return merge.changes_to_fact(changes).select(*FACT_COLUMNS)
+
+
 # ---------------------------------------------------------------- streams
 
 
