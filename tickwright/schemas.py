@@ -47,4 +47,5 @@ SPLITS = T.StructType([
     T.StructField("split_ratio", T.DoubleType()),
 ])
 
+# Trailing-return horizons in signed calendar months: one, three, six and twelve back.
 HORIZONS = (-1, -3, -6, -12)
