@@ -98,10 +98,11 @@ def _document_prints(bits, short_spans):
                 text = batch.column(2).slice(first, end - first)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, end - first),
-                     batch.column(1).slice(first, end - first), pa.array(np.diff(bounds)),
+                     batch.column(1).slice(first, end - first),
+                     batch.column(3).slice(first, end - first), pa.array(np.diff(bounds)),
                      column_of(found.view(np.int64), edges),
                      pc.if_else(kept, text, pa.scalar(None, text.type))],
-                    ["row", "doc_id", "n_words", "prints", "text"])
+                    ["row", "doc_id", "text_key", "n_words", "prints", "text"])
     return run
 
 
@@ -135,7 +136,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     A document word is hit when it lies in a run of ``SPAN`` words that an item
     has too, or in a whole shorter item. Returns one row for each input row:
-    ``row`` (a number of its own), ``doc_id``, ``n_words``, ``n_hit``, ``items``
+    ``doc_id``, ``text_key`` (hash of the text), ``n_words``, ``n_hit``, ``items``
     (their ids as text, sorted) and ``contaminated`` (at least one word and 5 %
     of the words are hit). Null and empty texts have no words and no hits, items
     without words are never found, an item id that occurs twice counts once, and
@@ -154,9 +155,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     spans = [r.span for r in items.where(f"span < {SPAN}").select("span").distinct().collect()]
     kind = docs.schema["doc_id"].dataType.simpleString()
     read = materialize(
-        docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
+        docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text",
+                    F.xxhash64("text").alias("text_key")).mapInArrow(
             _document_prints(spark.sparkContext.broadcast(np.packbits(bits).tobytes()), spans),
-            f"row long, doc_id {kind}, n_words long, prints array<long>, text string"))
+            f"row long, doc_id {kind}, text_key long, n_words long, prints array<long>, text string"))
 
     met = (read.where("text is not null").select("row", F.explode("prints").alias("print"))
            .join(prints.select("item_id", "span", "print"), "print")
@@ -168,12 +170,19 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             .select("row", "text", "c")
             .mapInArrow(_extend, "row long, n_hit long, items array<string>"))
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
-    return read.select("row", "doc_id", "n_words").join(hits, "row", "left").select(
-        "row", "doc_id", "n_words", n_hit.alias("n_hit"),
+    return read.select("row", "doc_id", "text_key", "n_words").join(hits, "row", "left").select(
+        "doc_id", "text_key", "n_words", n_hit.alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
         ((n_hit > 0) & (20 * n_hit >= F.col("n_words"))).alias("contaminated"))
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents that are not contaminated."""
+    bad = materialize(find_contamination(docs, benchmark).where("contaminated")
+                      .select("text_key").distinct())
+    return docs.join(bad, F.xxhash64(docs["text"]) == bad["text_key"], "left_anti")
+
+
 def benchmark_hits(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark items found in every document, with a digest of their ids."""
     found = find_contamination(read_table(spark, root, "documents"),

@@ -327,9 +327,11 @@ def jaccard_join(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     """Link documents whose ``k``-word shingle sets are at least ``percent`` % alike.
 
     Reads ``doc_id`` and ``text``; other columns may have any name and are not
-    read. Returns one row for each input row: ``doc_id``, ``n_shingles`` (size
-    of its set), ``class`` (equal for equal sets; null without words) and
-    ``component_id`` (least ``doc_id`` reachable over links, itself included).
+    read. Returns one row for each input row: ``doc_id``, ``text_key`` (hash of
+    the text), ``n_shingles`` (size of its set), ``class`` (equal for equal sets),
+    ``component`` (equal for all documents connected by links) and
+    ``component_id`` (least ``doc_id`` among those, itself included). The class
+    and component of a text without words are null.
 
     A text of fewer than ``k`` words has its whole sequence as its only
     shingle. A null text or one without words has an empty set and links with
@@ -390,14 +392,28 @@ def jaccard_join(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     least_id = described.where("class is not null").groupBy("class").agg(
         F.min("doc_id").alias("least_id"))
     named = least_id.join(labels, least_id["class"] == labels["node"], "left").select(
-        "class", "least_id", F.coalesce("label", "class").alias("label"))
-    component = named.groupBy("label").agg(F.min("least_id").alias("component_id"))
-    of_class = named.join(component, "label").select("class", "component_id")
+        "class", "least_id", F.coalesce("label", "class").alias("component"))
+    component = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
+    of_class = named.join(component, "component").select("class", "component", "component_id")
     return (described.join(of_class, "class", "left")
-            .select("doc_id", "n_shingles", "class",
+            .select("doc_id", "text_key", "n_shingles", "class", "component",
                     F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
+def drop_similar(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
+    """Keep one document of each component: that of the least ``doc_id``, whole.
+
+    Documents without words stay, but for repeated rows.
+    """
+    first = (jaccard_join(docs, k, percent)
+             .groupBy(F.coalesce("component", F.concat_ws("/", "doc_id", "text_key").cast("binary")))
+             .agg(F.min(F.struct("doc_id", "text_key")).alias("row")).select("row.*"))
+    keyed = docs.withColumn("_key", F.xxhash64("text")).dropDuplicates(["doc_id", "_key"])
+    return (keyed.alias("d").join(first.alias("f"), F.col("d.doc_id").eqNullSafe(F.col("f.doc_id"))
+                                  & (F.col("d._key") == F.col("f.text_key")), "left_semi")
+            .select(*docs.columns))
+
+
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Components of documents whose 3-word shingles are at least 90 % alike."""
     return jaccard_join(read_table(spark, root, "documents"), k=3, percent=90).select(

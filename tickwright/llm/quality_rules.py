@@ -68,15 +68,15 @@ def _repeated_words(words: Column) -> Column:
     return bound(bound(codes, spans), count)
 
 
-def measures(docs: DataFrame) -> DataFrame:
-    """The row's ``doc_id``, ``lang``, ``source`` and what the rules measure in its text.
+def measures(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The row's ``doc_id``, ``lang``, ``source``, ``keep`` and what the rules measure in its text.
 
     A null text counts as one without words.
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.translate(x, " \t\x0b\x0c\r", "")) > 0)
     return docs.select(
-        "doc_id", "lang", "source",
+        "doc_id", "lang", "source", *keep,
         bound(words_of(text), lambda w: F.struct(
             F.size(w).cast("long").alias("n_words"),
             _repeated_words(w).alias("n_repeat_words"))).alias("w"),
@@ -86,7 +86,7 @@ def measures(docs: DataFrame) -> DataFrame:
             F.size(x).alias("n_lines"),
             (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"))).alias("l"),
         F.length(F.regexp_replace(text, r"[^\p{Lu}]+", "")).cast("long").alias("n_capitals"),
-    ).select("doc_id", "lang", "source", "w.n_words", "word_chars", "n_symbols", "l.n_lines",
+    ).select("doc_id", "lang", "source", *keep, "w.n_words", "word_chars", "n_symbols", "l.n_lines",
              "l.n_dup_lines", "w.n_repeat_words", "n_capitals")
 
 
@@ -137,17 +137,17 @@ def thresholds(measured: DataFrame) -> DataFrame:
             .groupBy("lang", "source").pivot("rate", list(RATES)).agg(F.first("most")))
 
 
-def judge(docs: DataFrame) -> DataFrame:
-    """Measures of each document with ``base_failed`` and ``kept``.
+def judge(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Measures of each document with ``base_failed`` and ``kept``, and the columns in ``keep``.
 
     ``base_failed``: fewer than 10 words, or over 20 % of them in repeated
     runs. ``kept``: not ``base_failed``, and no rate above the threshold of the
     document's language and source. Null languages and sources are groups of
     their own. One row for each input row; repeated rows get equal verdicts.
-    Columns other than ``doc_id``, ``text``, ``lang`` and ``source`` are not read.
+    Other columns are not read unless named in ``keep``.
     """
-    measured = materialize(measures(docs))
-    limits = thresholds(measured).withColumnsRenamed({"lang": "of_lang", "source": "of_source"})
+    measured = materialize(measures(docs, keep))
+    limits = materialize(thresholds(measured)).withColumnsRenamed({"lang": "of_lang", "source": "of_source"})
     fits = F.lit(True)
     for name, (a, b) in RATES.items():
         fits &= F.coalesce(F.col(a) / F.col(b) <= F.col(name), F.lit(True))
