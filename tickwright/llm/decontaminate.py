@@ -15,15 +15,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tickwright.llm.keymap import allowed, broadcast_keys, unpack
 from tickwright.llm.tokens import (LOWER, PLAIN, column_of, find_words, hash_grams, hash_words,
                                    mix, text_chunks)
 from tickwright.session import materialize
 from tickwright.sources.tables import read_table
 
 SPAN, GRAM = 13, 7
-# Fingerprints of the benchmark as a bit map, so that documents send only
-# those that can join. Its size is fixed; a fuller map only lets more through.
-MAP_BITS = 1 << 24
 
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -79,13 +77,13 @@ def _item_prints(batches):
 
 def _document_prints(bits, short_spans):
     def run(batches):
-        allowed = np.unpackbits(np.frombuffer(bits.value, np.uint8)).view(bool)
+        known = unpack(bits)
         for batch in batches:
             for first, end, words, bounds in _words(batch.column(2)):
                 found, at = [], []
                 for prints, whole in (_least(words, bounds),
                                       *(_runs(words, bounds, n) for n in short_spans)):
-                    hit = np.flatnonzero(whole & allowed[(prints % np.uint64(MAP_BITS)).astype(np.int64)])
+                    hit = np.flatnonzero(whole & allowed(known, prints))
                     found.append(prints[hit])
                     at.append(np.searchsorted(bounds, hit, "right") - 1)
                 found, at = np.concatenate(found), np.concatenate(at)
@@ -142,22 +140,17 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     without words are never found, an item id that occurs twice counts once, and
     a null item id reads as ''. Other columns are not read.
     """
-    spark = docs.sparkSession
     items = materialize(benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit(""))
                                          .alias("item_id"), "text")
                         .mapInArrow(_item_prints, "item_id string, span int, runs array<long>, "
                                                   "prints array<long>").where("span > 0"))
     prints = items.select("item_id", "span", "runs", F.explode("prints").alias("print"))
-    # Unsigned remainder by a power of two is the low bits of the signed value.
-    places = prints.select(F.col("print").bitwiseAND(MAP_BITS - 1).cast("int").alias("p")).distinct()
-    bits = np.zeros(MAP_BITS, np.uint8)
-    bits[places.toArrow()["p"].to_numpy()] = 1
     spans = [r.span for r in items.where(f"span < {SPAN}").select("span").distinct().collect()]
     kind = docs.schema["doc_id"].dataType.simpleString()
     read = materialize(
         docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text",
                     F.xxhash64("text").alias("text_key")).mapInArrow(
-            _document_prints(spark.sparkContext.broadcast(np.packbits(bits).tobytes()), spans),
+            _document_prints(broadcast_keys(prints, "print"), spans),
             f"row long, doc_id {kind}, text_key long, n_words long, prints array<long>, text string"))
 
     met = (read.where("text is not null").select("row", F.explode("prints").alias("print"))

@@ -20,6 +20,7 @@ pairs. No pair that could join two components is skipped.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickwright.llm.graph import connected
+from tickwright.llm.keymap import allowed, broadcast_keys, unpack
 from tickwright.llm.tokens import (LOWER, SPACED, find_words, hash_grams, hash_words, text_chunks)
 from tickwright.session import materialize
 from tickwright.sources.tables import read_table
@@ -300,11 +302,29 @@ def _long_lists(percent, closest):
     return run
 
 
+def _packed_texts(keys):
+    """The texts whose key may be wanted, compressed for the joins ahead."""
+    def run(batches):
+        known = unpack(keys)
+        for batch in batches:
+            batch = batch.filter(pa.array(allowed(known, batch.column(1).to_numpy())))
+            packed = [zlib.compress(t.encode(), 1) for t in batch.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(packed, pa.binary())],
+                ["id", "key", "text"])
+    return run
+
+
 def _verify(k, percent):
     def run(batches):
+        def sets(column):
+            for packed in column:
+                text = zlib.decompress(packed.as_py()).decode()
+                yield next(shingle_sets(pa.array([text]), k))
+
         for batch in batches:
             keep = []
-            for a, b in zip(shingle_sets(batch.column(2), k), shingle_sets(batch.column(3), k)):
+            for a, b in zip(sets(batch.column(2)), sets(batch.column(3))):
                 both = len(np.intersect1d(a, b, assume_unique=True))
                 keep.append(100 * both >= percent * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -368,8 +388,11 @@ def jaccard_join(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     chosen = (described.join(nodes, "class").groupBy("class")
               .agg(F.min(F.struct("doc_id", "text_key")).alias("row"))
               .select("class", "row.*"))
+    chosen = materialize(chosen)
     sets = materialize(
-        docs.select(F.col("doc_id").alias("id"), "text", F.xxhash64("text").alias("key"))
+        docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("key"), "text")
+        .mapInArrow(_packed_texts(broadcast_keys(chosen, "text_key")),
+                    f"id {kind}, key long, text binary")
         .join(chosen, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key")))
         .select("class", "text").dropDuplicates(["class"]))
 
