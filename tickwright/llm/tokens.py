@@ -53,7 +53,7 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
 _UP, _DOWN = _powers(_BASE, 2 * _BLOCK), _powers(_BASE_INVERSE, 2 * _BLOCK)
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     if n <= len(_UP):
         return _UP, _DOWN
     return _powers(_BASE, n), _powers(_BASE_INVERSE, n)
@@ -102,7 +102,7 @@ def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
         low = starts[at]
         to = max(at + 1, int(np.searchsorted(starts, low + _BLOCK)))
         high = ends[to - 1]
-        up, down = _power_tables(high - low + 1)
+        up, down = power_tables(high - low + 1)
         sums = np.zeros(high - low + 1, np.uint64)
         np.cumsum(BYTE_CODES[data[low:high]] * up[:high - low], out=sums[1:])
         out[at:to] = (sums[ends[at:to] - low] - sums[starts[at:to] - low]) * down[starts[at:to] - low]
