@@ -367,10 +367,15 @@ def jaccard_join(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
         .mapInArrow(_describe(k), f"doc_id {kind}, text_key long, n_shingles long, class binary"))
     low = materialize(texts.mapInArrow(_low_grams(k, percent), "gram long, n long")
                       .groupBy("gram").agg(F.sum("n").alias("n")).where("n >= 16"))
-    total = described.agg(F.sum("n_shingles")).first()[0] or 0
-    # At most total / least n-grams can be this frequent, so the list stays bounded.
-    least = max(16, 2 * total // FREQUENT_LIMIT)
-    frequent = low.where(F.col("n") >= least).orderBy("n", "gram").select("gram").toArrow()
+    # The lowest frequency from which on all n-grams fit the limit, by steps of a fourth root of 2.
+    step = F.floor(4 * F.log2("n"))
+    held, least = 0, None
+    for row in low.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        held += row["count"]
+        if held > FREQUENT_LIMIT:
+            break
+        least = row["step"]
+    frequent = low.where(step >= F.lit(least)).orderBy("n", "gram").select("gram").toArrow()
     shared = spark.sparkContext.broadcast(frequent["gram"].to_numpy().astype(np.int64))
 
     posts = texts.mapInArrow(_prefixes(k, percent, shared), _MEMBER)

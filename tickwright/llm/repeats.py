@@ -26,9 +26,11 @@ from tickwright.llm.tokens import BYTE_CODES, mix, power_tables, text_chunks
 from tickwright.session import materialize
 from tickwright.sources.tables import read_table
 
-SPAN, GRAM, SYMBOL = 400, 160, 80
+SPAN, GRAM, SYMBOL = 400, 160, 200
 DEPTH = SPAN // SYMBOL
 PIECE = 1 << 20
+# Bytes of fragments that one task merges, about; it needs some fifty times as much memory.
+TASK_BYTES = 4 << 20
 _PLACE = np.uint64((1 << 21) - 1)
 
 
@@ -125,7 +127,12 @@ class Suffixes:
         place = np.arange(len(data))
         self.n = len(data)
         stop = np.minimum(place + SYMBOL, end)
-        self.symbol = _Hashes(data).of(place, stop) ^ (stop - place).astype(np.uint64)
+        # Symbols as small numbers in the order of their hashes.
+        names = _Hashes(data).of(place, stop) ^ (stop - place).astype(np.uint64)
+        rank = np.argsort(names)
+        ordered = names[rank]
+        self.symbol = np.empty(len(data), np.int64)
+        self.symbol[rank] = np.cumsum(np.r_[0, ordered[1:] != ordered[:-1]])[:len(data)]
         last = np.flatnonzero(place + SYMBOL >= end)
         self.empty = self.n + np.arange(len(last))
         self.before = np.r_[np.where(place - SYMBOL >= begin, place - SYMBOL, -1), last]
@@ -142,9 +149,10 @@ class Suffixes:
         """
         longer = self.before[order]
         longer = longer[longer >= 0]
-        symbols = self.symbol[longer]
-        rank = np.argsort(symbols, kind="stable")
-        longer, symbols = longer[rank], symbols[rank]
+        # Sorting symbol and place as one number is a stable sort of the symbols.
+        both = (self.symbol[longer] << 32) | np.arange(len(longer))
+        both.sort()
+        longer, symbols = longer[both & 0xFFFFFFFF], both >> 32
         rest = self.block[self.after[longer]]
         split = np.ones(len(longer), np.int64)
         split[1:] = (symbols[1:] != symbols[:-1]) | (rest[1:] != rest[:-1])
@@ -234,11 +242,20 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     fragments = materialize(texts.mapInArrow(
         _fragments(broadcast_keys(repeated, "key")),
         "text_key long, at long, starts int, key long, print long, body binary"))
-    distinct = fragments.groupBy("key", "print").agg(
-        F.first("starts").alias("starts"), F.count("*").alias("n"),
-        F.max("body").alias("body"))
-    spans = materialize(distinct.repartition("key").select("key", "print", "starts", "n", "body")
-                        .mapInArrow(_merge, "key long, print long, low long, high long"))
+    counted = materialize(fragments.groupBy("key", "print").agg(
+        F.first("starts").alias("starts"), F.count("*").alias("n")))
+    keys = counted.groupBy("key").agg(F.count("*").alias("kinds"))
+    # Where all fragments of an anchor are equal, all of it is repeated.
+    alike = (counted.where("n > 1").join(keys.where("kinds = 1"), "key", "left_semi")
+             .select("key", "print", F.lit(0).cast("long").alias("low"),
+                     (F.col("starts") - 1 + SPAN).cast("long").alias("high")))
+    mixed = materialize(counted.join(keys.where("kinds > 1"), "key", "left_semi"))
+    tasks = mixed.count() * (SPAN + GRAM) // TASK_BYTES + 1
+    bodies = fragments.where("body is not null").select("key", "print", "body")
+    merged = (bodies.join(mixed, ["key", "print"]).dropDuplicates(["key", "print"])
+              .select("key", "print", "starts", "n", "body").repartition(tasks, "key")
+              .mapInArrow(_merge, "key long, print long, low long, high long"))
+    spans = materialize(merged.union(alike))
     of_text = (fragments.select("text_key", "at", "key", "print").join(spans, ["key", "print"])
                .groupBy("text_key").agg(F.collect_set(F.struct(
                    (F.col("at") + F.col("low")).alias("low"),
