@@ -1,5 +1,6 @@
 """Split ranges, adjusted closes and returns on small invented series."""
 
+import re
 import datetime as dt
 
 import pytest
@@ -51,11 +52,10 @@ def test_one_day_range_kept_on_request(split_df, fact_df):
     assert [tuple(r) for r in got] == [("DDD", D("2024-06-10"), D("2024-06-10"), 2.0)]
 
 
-@pytest.mark.parametrize("broadcast", [True, False])
-def test_adjusted_closes(split_df, fact_df, broadcast):
+def test_adjusted_closes(split_df, fact_df):
     r = splits.split_ranges(split_df, splits.first_bar_dates(fact_df))
     got = {(x["symbol"], x["date"]): x["split_close_price"]
-           for x in adjust.adjust_closes(fact_df, r, broadcast).collect()}
+           for x in adjust.adjust_closes(fact_df, r).collect()}
     assert got == {
         ("AAA", D("2020-08-28")): 10.0, ("AAA", D("2020-08-31")): 11.0,
         ("AAA", D("2024-06-07")): 120.0, ("AAA", D("2024-06-10")): 121.0,
@@ -72,10 +72,10 @@ def test_whole_number_factors(split_df, fact_df):
     assert got == {"CCC": 1.0}
 
 
-def test_plan_broadcasts_ranges_without_nested_loop(split_df, fact_df):
+def test_ranges_join_on_symbol(split_df, fact_df):
     r = splits.split_ranges(split_df, splits.first_bar_dates(fact_df))
-    plan = adjust.adjust_closes(fact_df, r, True)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan and "NestedLoop" not in plan
+    plan = adjust.adjust_closes(fact_df, r)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"(SortMerge|BroadcastHash)Join \[symbol", plan) and "NestedLoop" not in plan
 
 
 def test_factors_and_previous_dates(split_df):
@@ -89,8 +89,7 @@ def test_factors_and_previous_dates(split_df):
 
 
 def test_unpivot_round_trip(split_df):
-    dates = sorted({r[0] for r in split_df.select("split_date").collect()})
-    long = splits.unpivot_matrix(splits.split_matrix(split_df, dates))
+    long = splits.unpivot_matrix(splits.split_matrix(split_df))
     expect = splits.combined_splits(split_df)
     assert sorted(map(tuple, long.collect())) == sorted(map(tuple, expect.collect()))
 
@@ -131,7 +130,7 @@ def test_top_movers_ties_to_smaller_symbol(spark):
 def test_warehouse_compatible_adjustment(split_df, fact_df):
     whole = splits.split_ranges(split_df, splits.first_bar_dates(fact_df), factor_scale=0)
     got = {(x["symbol"], x["date"]): (x["split_close_price"], x["failure"])
-           for x in adjust.adjust_closes_compatible(fact_df, whole, True).collect()}
+           for x in adjust.adjust_closes_compatible(fact_df, whole).collect()}
     assert got[("CCC", D("2024-06-07"))] == (100.0, None)
     assert got[("DDD", D("2024-06-10"))] == (80.0, None)
     assert got[("AAA", D("2020-08-28"))] == (10.0, None)

@@ -7,43 +7,28 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.numbers import pct_change, round_half_up_2
 
-# Above this many split rows the factor ranges are joined by a shuffle on
-# symbol instead of being broadcast. The ranges never outnumber the split
-# rows, so counting the (small) split table bounds the broadcast size.
-BROADCAST_MAX_RANGES = 2_000_000
-
-
-def ranges_are_small(splits: DataFrame, limit: int = BROADCAST_MAX_RANGES) -> bool:
-    """True when the split table proves the factor ranges fit a broadcast."""
-    return splits.limit(limit + 1).count() <= limit
+def _with_factors(fact: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Every bar with the factor of the range that holds its date, if any."""
+    r = ranges.select(F.col("symbol").alias("r_symbol"), "valid_from", "valid_to", "factor")
+    return fact.join(r, (fact["symbol"] == r["r_symbol"]) & (fact["date"] >= r["valid_from"])
+                     & (fact["date"] <= r["valid_to"]), "left")
 
 
-def adjust_closes(fact: DataFrame, ranges: DataFrame, broadcast_ranges: bool) -> DataFrame:
+def adjust_closes(fact: DataFrame, ranges: DataFrame) -> DataFrame:
     """Every fact bar with its split-adjusted close.
 
     A bar whose date lies in one of its symbol's ranges (both ends
     inclusive) gets ``close / factor`` rounded to 2 places, ties away from
     zero; any other bar keeps its close. Ranges of one symbol are disjoint,
     so the left join keeps exactly one row per bar.
-
-    With ``broadcast_ranges`` the ranges are shipped to every task and the
-    bars are not shuffled (a hash join on symbol with a range test);
-    otherwise both sides shuffle on symbol, which a fact table with at most
-    one bar per symbol and day cannot skew.
     """
-    r = ranges.select(F.col("symbol").alias("r_symbol"), "valid_from", "valid_to", "factor")
-    if broadcast_ranges:
-        r = F.broadcast(r)
-    cond = ((fact["symbol"] == r["r_symbol"])
-            & (fact["date"] >= r["valid_from"]) & (fact["date"] <= r["valid_to"]))
-    joined = fact.join(r, cond, "left")
+    joined = _with_factors(fact, ranges)
     adjusted = round_half_up_2(F.col("close") / F.col("factor"))
     return joined.select("symbol", "date", "close",
                          F.coalesce(adjusted, F.col("close")).alias("split_close_price"))
 
 
-def adjust_closes_compatible(fact: DataFrame, whole_ranges: DataFrame,
-                             broadcast_ranges: bool) -> DataFrame:
+def adjust_closes_compatible(fact: DataFrame, whole_ranges: DataFrame) -> DataFrame:
     """Adjusted closes as the original warehouse computed them.
 
     ``whole_ranges`` carry factors rounded to whole numbers (its decimal cast
@@ -51,13 +36,7 @@ def adjust_closes_compatible(fact: DataFrame, whole_ranges: DataFrame,
     warehouse's statement failed there; here those bars get a null adjusted
     close and ``failure = 'division_by_zero'`` while the others are kept.
     """
-    r = whole_ranges.select(F.col("symbol").alias("r_symbol"), "valid_from", "valid_to",
-                            "factor")
-    if broadcast_ranges:
-        r = F.broadcast(r)
-    cond = ((fact["symbol"] == r["r_symbol"])
-            & (fact["date"] >= r["valid_from"]) & (fact["date"] <= r["valid_to"]))
-    j = fact.join(r, cond, "left")
+    j = _with_factors(fact, whole_ranges)
     zero = F.coalesce(F.col("factor") == 0, F.lit(False))
     adjusted = F.when(~zero, F.coalesce(round_half_up_2(F.col("close") / F.col("factor")),
                                         F.col("close")))

@@ -56,20 +56,6 @@ def _volume_problem(bars: Column) -> Column:
     return ~F.forall(bars, lambda b: integer_numeral(b[VOLUME_KEY]))
 
 
-def spread_for_parse(docs: DataFrame) -> DataFrame:
-    """Give the CPU-heavy JSON parse at least one task per core.
-
-    Landed tables are normally many files and scan into far more splits
-    than cores, and then nothing changes. A table stored as a few large
-    row groups scans into fewer splits than cores; only then are the rows
-    dealt round-robin over the default parallelism before parsing.
-    """
-    want = docs.sparkSession.sparkContext.defaultParallelism
-    if docs.rdd.getNumPartitions() < want:
-        return docs.repartition(want)
-    return docs
-
-
 def parse_documents(docs: DataFrame) -> DataFrame:
     """Parse each landed document and decide its fate.
 
@@ -91,10 +77,11 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     series = p[SERIES_KEY]
     meta = p[META_KEY]
     has_series = series.isNotNull() & (F.size(series) > 0)
-    # json_object_keys re-reads the text, so it only runs for the rare
-    # documents that failed the typed parse or carry no series.
-    is_object = F.when(p.isNotNull() & p[CORRUPT_FIELD].isNull(), F.lit(True)).otherwise(
-        F.json_object_keys(body).isNotNull())
+    # The typed parse stops at the end of the first object and is lenient about
+    # quotes. As the only element of an array the text must be one whole object.
+    is_object = (F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1,
+                            F.lit(False)) & body.rlike(r"^\s*\{")
+                 & (~body.contains("'") | F.try_parse_json(body).isNotNull()))
     vendor = F.arrays_overlap(F.json_object_keys(body),
                               F.array(*[F.lit(k) for k in VENDOR_MESSAGE_KEYS]))
     bars = F.map_values(series)

@@ -127,22 +127,14 @@ def earliest_ranges(splits: DataFrame, first_dates: DataFrame) -> DataFrame:
             .where(F.col("valid_from") < F.col("valid_to")))
 
 
-def split_matrix(splits: DataFrame, split_dates: list) -> DataFrame:
-    """Wide symbol-by-date matrix of combined ratios, null where a symbol has none.
-
-    ``split_dates`` are the matrix columns; pivoting on a given list keeps
-    the pivot to one aggregation pass.
-    """
-    return (combined_splits(splits)
-            .groupBy("symbol")
-            .pivot("split_date", split_dates)
-            .agg(F.first("split_ratio")))
+def split_matrix(splits: DataFrame) -> DataFrame:
+    """The sparse symbol-by-date matrix of ratios: one map from date to ratio per symbol."""
+    return combined_splits(splits).groupBy("symbol").agg(F.map_from_entries(
+        F.collect_list(F.struct("split_date", "split_ratio"))).alias("ratios"))
 
 
 def unpivot_matrix(matrix: DataFrame) -> DataFrame:
     """Long rows of a symbol-by-date ratio matrix; empty cells are dropped."""
-    value_cols = [c for c in matrix.columns if c != "symbol"]
-    long = matrix.unpivot("symbol", value_cols, "split_date", "split_ratio")
-    return (long.where(F.col("split_ratio").isNotNull())
-            .select("symbol", F.col("split_date").cast("date").alias("split_date"),
-                    F.col("split_ratio").cast("double").alias("split_ratio")))
+    return (matrix.select("symbol", F.explode("ratios").alias("split_date", "split_ratio"))
+            .where(F.col("split_ratio").isNotNull())
+            .select("symbol", "split_date", F.col("split_ratio").cast("double").alias("split_ratio")))

@@ -66,7 +66,7 @@ class QuoteBook:
     # ---- documents and bars --------------------------------------------
     @cached_property
     def parsed(self) -> DataFrame:
-        return documents.parse_documents(documents.spread_for_parse(self.docs))
+        return documents.parse_documents(self.docs)
 
     @cached_property
     def bars(self) -> DataFrame:
@@ -102,5 +102,4 @@ class QuoteBook:
 
     @cached_property
     def adjusted(self) -> DataFrame:
-        return adjust.adjust_closes(self.fact, self.ranges(),
-                                    adjust.ranges_are_small(self.splits))
+        return adjust.adjust_closes(self.fact, self.ranges())

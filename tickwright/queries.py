@@ -201,14 +201,8 @@ def cumulative_split_factor(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unpivot_split_matrix(spark: SparkSession, root: str) -> DataFrame:
-    """Long rows recovered from the wide symbol-by-date ratio matrix.
-
-    The matrix columns are the distinct split dates (bounded by the days in
-    the history); they are listed first so the pivot is a single pass.
-    """
-    splits = QuoteBook(spark, root).splits
-    dates = [r[0] for r in splits.select("split_date").distinct().orderBy("split_date").collect()]
-    return sp.unpivot_matrix(sp.split_matrix(splits, dates))
+    """Long rows recovered from the symbol-by-date ratio matrix."""
+    return sp.unpivot_matrix(sp.split_matrix(QuoteBook(spark, root).splits))
 
 
 def split_intervals(spark: SparkSession, root: str) -> DataFrame:
@@ -255,8 +249,7 @@ def split_adjusted_close_compatible(spark: SparkSession, root: str) -> DataFrame
     """
     book = QuoteBook(spark, root)
     whole = book.ranges(drop_single_day=True, factor_scale=0)
-    return adjust.adjust_closes_compatible(book.fact, whole,
-                                           adjust.ranges_are_small(book.splits))
+    return adjust.adjust_closes_compatible(book.fact, whole)
 
 
 def split_price_jump_check(spark: SparkSession, root: str) -> DataFrame:
@@ -433,19 +426,12 @@ def daily_refresh(spark: SparkSession, root: str, as_of: str | None = None,
 
 def incremental_bar_merge(spark: SparkSession, root: str, day: str | None = None,
                           out: str | None = None) -> DataFrame:
-    """Merge one run's bars into the stored fact table built from earlier runs."""
-    from tickwright.plans import merge
-    from tickwright.schemas import FACT_COLUMNS
-    from tickwright.sources.storage import read_table, table_exists
-    out = out or job_folder(spark, "incremental_bar_merge", root)
-    docs = QuoteBook(spark, root).landed.quote_docs()
-    d = day or docs.agg(F.max("run_date")).first()[0]
-    fact_path = f"{out}/fact"
-    if not table_exists(spark, fact_path):
-        merge.seed_fact(spark, docs.where(F.col("run_date") < F.lit(str(d)).cast("date")),
-                        fact_path)
-    merge.merge_run(spark, docs, fact_path, f"{out}/merges", d)
-    return read_table(spark, fact_path).select(*FACT_COLUMNS)
+    """The fact table after run ``day``, from stored candidates of every run.
+
+    Only runs whose documents changed since the last call are parsed, so days
+    may come in any order and late documents are merged.
+    """
+    return fact_as_of(spark, root, day, out or job_folder(spark, "incremental_bar_merge", root))
 
 
 def backfill_daily_runs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -459,19 +445,16 @@ def fact_as_of(spark: SparkSession, root: str, day: str | None = None,
                out: str | None = None) -> DataFrame:
     """The fact table as it stood after run ``day`` (default: the latest run).
 
-    Reads the change log that ``backfill_daily_runs`` stores (replaying any
-    runs not yet stored): per symbol and date, the state left by the last
-    change at or before ``day``.
+    Reads the candidates that ``backfill_daily_runs`` stores, after adding
+    those of runs with new documents.
     """
     from tickwright.plans import merge
     from tickwright.schemas import FACT_COLUMNS
-    from tickwright.sources.storage import read_table
     out = out or job_folder(spark, "backfill_daily_runs", root)
     docs = QuoteBook(spark, root).landed.quote_docs()
-    merge.run_backfill(spark, docs, out)
-    d = F.lit(day).cast("date") if day else docs.agg(F.max("run_date")).scalar()
-    changes = read_table(spark, f"{out}/changes").where(F.col("run_date") <= d)
-    return merge.changes_to_fact(changes).select(*FACT_COLUMNS)
+    d = F.lit(str(day)).cast("date") if day else docs.agg(F.max("run_date")).scalar()
+    stored = merge.refresh_candidates(spark, docs, out).where(F.col("run_date") <= d)
+    return merge.latest_of(stored).select(*FACT_COLUMNS)
 
 
 # ---------------------------------------------------------------- streams

@@ -7,6 +7,8 @@ machine-local folder on its own.
 
 from __future__ import annotations
 
+import atexit
+import contextlib
 import tempfile
 import uuid
 
@@ -88,6 +90,18 @@ def work_root(spark: SparkSession) -> str:
     return d
 
 
+_made: list[str] = []
+
+
+def _remove_tables(spark: SparkSession) -> None:
+    """Remove the intermediate tables of this process when it ends."""
+    with contextlib.suppress(Exception):  # the JVM may be gone already
+        jvm, conf = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+        for path in _made:
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(conf).delete(p, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of a DataFrame that later steps read several times.
 
@@ -100,6 +114,9 @@ def materialize(df: DataFrame) -> DataFrame:
     root = checkpoint_root(df.sparkSession)
     if root:
         path = f"{root}/tables/{uuid.uuid4().hex}"
+        if not _made:
+            atexit.register(_remove_tables, df.sparkSession)
+        _made.append(path)
         df.write.parquet(path)
         return df.sparkSession.read.parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -37,7 +37,7 @@ def http_get(url: str, timeout: float = 30.0) -> tuple[int | None, str | None, s
     except urllib.error.HTTPError as e:
         return e.code, None, f"HTTP {e.code}"
     except (urllib.error.URLError, OSError, ValueError) as e:
-        return None, None, str(e)[:200]
+        return None, None, str(e)
 
 
 def fetch_documents(symbols: DataFrame, url_template: str, in_flight: int = 8,
