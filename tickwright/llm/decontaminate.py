@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickwright.llm.keymap import allowed, broadcast_keys, unpack
@@ -92,14 +91,13 @@ def _document_prints(bits, short_spans):
                 new = np.r_[True, (found[1:] != found[:-1]) | (at[1:] != at[:-1])][:len(found)]
                 found, at = found[new], at[new]
                 edges = np.searchsorted(at, np.arange(end - first + 1))
-                kept = pa.array(np.diff(edges) > 0)
-                text = batch.column(2).slice(first, end - first)
+                # Only texts with a fingerprint are needed later; the others become null.
+                text = batch.column(2).take(pa.array(np.arange(first, end), mask=np.diff(edges) == 0))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, end - first),
                      batch.column(1).slice(first, end - first),
                      batch.column(3).slice(first, end - first), pa.array(np.diff(bounds)),
-                     column_of(found.view(np.int64), edges),
-                     pc.if_else(kept, text, pa.scalar(None, text.type))],
+                     column_of(found.view(np.int64), edges), text],
                     ["row", "doc_id", "text_key", "n_words", "prints", "text"])
     return run
 
