@@ -28,7 +28,7 @@ from tickwright.sources.tables import read_table
 
 SPAN, GRAM, SYMBOL = 400, 160, 200
 DEPTH = SPAN // SYMBOL
-PIECE = 1 << 20
+PIECE = 1 << 18
 # Bytes of fragments that one task merges, about; it needs some fifty times as much memory.
 TASK_BYTES = 4 << 20
 _PLACE = np.uint64((1 << 21) - 1)
@@ -84,7 +84,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray):
 
 def _count_anchors(batches):
     for batch in batches:
-        for _, _, data, offsets in text_chunks(batch.column(0)):
+        for _, _, data, offsets in text_chunks(batch.column(0), PIECE):
             keys, n = np.unique(anchors(data, offsets)[2], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
 
@@ -95,7 +95,7 @@ def _fragments(repeated):
         known, sent = unpack(repeated), set()
         for batch in batches:
             row_keys = batch.column(1).to_numpy(zero_copy_only=False)
-            for row, _, data, offsets in text_chunks(batch.column(0)):
+            for row, _, data, offsets in text_chunks(batch.column(0), PIECE):
                 first, end, keys, prints = anchors(data, offsets)
                 keep = allowed(known, keys)
                 first, end, keys, prints = first[keep], end[keep], keys[keep], prints[keep]
