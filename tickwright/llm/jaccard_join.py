@@ -7,8 +7,8 @@ compared. The join is a rare-first prefix filter:
 1. n-grams take one global order: those of many classes last, the rest by
    hash. Two classes that link share an n-gram in their short prefixes.
 2. Classes meet in the list of each prefix n-gram. A pair stays a candidate
-   only if lengths, positions in the order and counts per part of the hash
-   range (which bound how far the sets differ) allow the threshold.
+   only if lengths, positions in the order and bit sketches (which bound how
+   far the sets differ) allow the threshold.
 3. Each candidate pair is verified once on the whole texts.
 
 A list of many classes is dealt out in blocks. From such lists the closest
@@ -34,13 +34,15 @@ from tickwright.llm.tokens import (LOWER, SPACED, find_words, hash_grams, hash_w
 from tickwright.session import materialize
 from tickwright.sources.tables import read_table
 
-PARTS = 32
+# Bits in the sketch of a set. List members carry it folded to a part of that.
+SKETCH_BITS = 2048
+FOLDED_BITS = 256
 SHORT_LIST = 64
 BLOCK = 2048
 # At most this many n-grams are held as frequent ones (8 bytes each).
 FREQUENT_LIMIT = 1 << 19
 
-_MEMBER = "gram long, class binary, n int, at int, parts binary"
+_MEMBER = "gram long, class binary, n int, at int, sketch binary"
 
 
 def shingle_sets(column: pa.Array, k: int) -> Iterator[np.ndarray]:
@@ -68,6 +70,34 @@ def _digest(grams: np.ndarray) -> bytes | None:
     return hashlib.blake2b(grams.tobytes(), digest_size=16).digest() if len(grams) else None
 
 
+def _sketch(grams: np.ndarray) -> np.ndarray:
+    """One bit for each part of the hash range: whether it holds an odd number of n-grams.
+
+    Two sketches differ in no more bits than their sets do in n-grams.
+    """
+    shift = np.uint64(64 - (SKETCH_BITS.bit_length() - 1))
+    odd = np.bincount((grams >> shift).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8))
+
+
+def _folded(sketch: np.ndarray) -> bytes:
+    return np.bitwise_xor.reduce(sketch.reshape(-1, FOLDED_BITS // 8)).tobytes()
+
+
+def _bits(sketches: pa.Array) -> np.ndarray:
+    """Sketches of one width as rows of whole words."""
+    return np.frombuffer(b"".join(sketches.to_pylist()), np.uint64).reshape(len(sketches), -1)
+
+
+def _apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(a ^ b).sum(1, dtype=np.int64)
+
+
+def _least_shared(both, percent: int):
+    """How many n-grams two sets of ``both`` in total must share to link."""
+    return -(-percent * both // (100 + percent))
+
+
 def _prefix(n: int, percent: int) -> int:
     return n - -(-percent * n // 100) + 1
 
@@ -86,11 +116,13 @@ def _first_of_class(batches, k):
 def _describe(k):
     def run(batches):
         for batch in batches:
-            sets = [(len(g), _digest(g)) for g in shingle_sets(batch.column(1), k)]
+            sets = [(len(g), _digest(g), _sketch(g).tobytes() if len(g) else None)
+                    for g in shingle_sets(batch.column(1), k)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array([x[0] for x in sets], pa.int64()),
-                 pa.array([x[1] for x in sets], pa.binary())],
-                ["doc_id", "text_key", "n_shingles", "class"])
+                 pa.array([x[1] for x in sets], pa.binary()),
+                 pa.array([x[2] for x in sets], pa.binary())],
+                ["doc_id", "text_key", "n_shingles", "class", "sketch"])
     return run
 
 
@@ -131,9 +163,7 @@ def _prefixes(k, percent, frequent):
                     lead = np.concatenate([lead, common[late][:want - len(lead)]])
             else:
                 lead = grams[:want]
-            parts = np.minimum(np.bincount((grams >> np.uint64(59)).astype(np.int64),
-                                           minlength=PARTS), 255).astype(np.uint8)
-            rows.append((lead, d, len(grams), parts.tobytes()))
+            rows.append((lead, d, len(grams), _folded(_sketch(grams))))
             size += want
             if size > 1 << 17:
                 yield _posts(rows)
@@ -150,7 +180,7 @@ def _prefixes(k, percent, frequent):
             pa.array([r[2] for r in rows], pa.int32()).take(take),
             pa.array(np.concatenate([np.arange(e, dtype=np.int32) for e in each])),
             pa.array([r[3] for r in rows], pa.binary()).take(take)],
-            ["gram", "class", "n", "at", "parts"])
+            ["gram", "class", "n", "at", "sketch"])
     return run
 
 
@@ -162,21 +192,22 @@ class _Lists:
         self.ids = table["class"].combine_chunks()
         self.n = table["n"].to_numpy().astype(np.int64)
         self.at = table["at"].to_numpy().astype(np.int64)
-        parts = table["parts"].combine_chunks()
-        self.parts = np.frombuffer(b"".join(parts.to_pylist()), np.uint8).reshape(-1, PARTS) \
-            .astype(np.int16)
+        self.bits = _bits(table["sketch"])
 
     def distance(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-        """How far two sets differ at least, or -1 where they can't link."""
+        """How far two sets differ at least, or -1 where another list has the pair or none.
+
+        A pair that links is found in the list of the first n-gram that the two
+        share, so all that they share stands from there on.
+        """
         both = self.n[i] + self.n[j]
-        need = -(-self.percent * both // (100 + self.percent))
-        most = np.minimum(self.at[i], self.at[j]) + np.minimum(
-            self.n[i] - self.at[i], self.n[j] - self.at[j])
+        need = _least_shared(both, self.percent)
+        most = np.minimum(self.n[i] - self.at[i], self.n[j] - self.at[j])
         out = np.full(len(i), -1)
-        may = np.flatnonzero((most >= need) & (np.minimum(self.n[i], self.n[j]) >= need))
-        for low in range(0, len(may), 1 << 16):
-            x = may[low:low + (1 << 16)]
-            apart = np.abs(self.parts[i[x]] - self.parts[j[x]]).sum(1)
+        may = np.flatnonzero(most >= need)
+        for low in range(0, len(may), 1 << 14):
+            x = may[low:low + (1 << 14)]
+            apart = _apart(self.bits[i[x]], self.bits[j[x]])
             out[x] = np.where(apart <= both[x] - 2 * need[x], apart, -1)
         return out
 
@@ -212,7 +243,7 @@ def _whole_groups(batches, keys, also=None):
 def _short_lists(percent):
     """Candidate pairs of short lists; the members of long lists as they are."""
     schema = pa.schema([("gram", pa.int64()), ("class", pa.binary()), ("n", pa.int32()),
-                        ("at", pa.int32()), ("parts", pa.binary()), ("a", pa.binary()),
+                        ("at", pa.int32()), ("sketch", pa.binary()), ("a", pa.binary()),
                         ("b", pa.binary())])
 
     def out(**columns):
@@ -226,7 +257,7 @@ def _short_lists(percent):
 
         def members(table):
             table = table.combine_chunks()
-            return out(**{c: table[c].combine_chunks() for c in ("gram", "class", "n", "at", "parts")})
+            return out(**{c: table[c].combine_chunks() for c in ("gram", "class", "n", "at", "sketch")})
 
         def pass_on(table):
             nonlocal long_gram
@@ -317,17 +348,20 @@ def _packed_texts(keys):
 
 def _verify(k, percent):
     def run(batches):
-        def sets(column):
-            for packed in column:
-                text = zlib.decompress(packed.as_py()).decode()
-                yield next(shingle_sets(pa.array([text]), k))
+        def grams(packed):
+            return next(shingle_sets(pa.array([zlib.decompress(packed.as_py()).decode()]), k))
 
         for batch in batches:
-            keep = []
-            for a, b in zip(sets(batch.column(2)), sets(batch.column(3))):
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * both >= percent * (len(a) + len(b) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            if not len(batch):
+                continue
+            both = batch.column(4).to_numpy() + batch.column(5).to_numpy()
+            most = both - 2 * _least_shared(both, percent)
+            keep = _apart(_bits(batch.column(6)), _bits(batch.column(7))) <= most
+            for i in np.flatnonzero(keep):
+                a, b = grams(batch.column(2)[i]), grams(batch.column(3)[i])
+                shared = len(np.intersect1d(a, b, assume_unique=True))
+                keep[i] = 100 * shared >= percent * (len(a) + len(b) - shared)
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
     return run
 
 
@@ -337,7 +371,7 @@ def _block_pairs(members: DataFrame, percent: int, closest: int) -> DataFrame:
     dealt = (members.join(blocks, "gram")
              .withColumn("slot", F.pmod(F.xxhash64("class"), "blocks").cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("gram", "class", "n", "at", "parts", "label", "slot",
+             .select("gram", "class", "n", "at", "sketch", "label", "slot",
                      F.least("slot", "other").alias("low"), F.greatest("slot", "other").alias("high")))
     return (dealt.repartition("gram", "low", "high").sortWithinPartitions("gram", "low", "high")
             .mapInArrow(_long_lists(percent, closest), "a binary, b binary"))
@@ -364,7 +398,8 @@ def jaccard_join(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     described = materialize(
         docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-        .mapInArrow(_describe(k), f"doc_id {kind}, text_key long, n_shingles long, class binary"))
+        .mapInArrow(_describe(k), f"doc_id {kind}, text_key long, n_shingles long, class binary, "
+                                 "sketch binary"))
     low = materialize(texts.mapInArrow(_low_grams(k, percent), "gram long, n long")
                       .groupBy("gram").agg(F.sum("n").alias("n")).where("n >= 16"))
     # The lowest frequency from which on all n-grams fit the limit, by steps of a fourth root of 2.
@@ -381,8 +416,11 @@ def jaccard_join(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     posts = texts.mapInArrow(_prefixes(k, percent, shared), _MEMBER)
     met = materialize(posts.repartition("gram").sortWithinPartitions("gram", "class")
                       .mapInArrow(_short_lists(percent), _MEMBER + ", a binary, b binary"))
-    members = materialize(met.where("class is not null").select(
-        "gram", "class", "n", "at", "parts").dropDuplicates(["gram", "class"]))
+    # Members of long lists get their whole sketch back.
+    long = met.where("class is not null").select("gram", "class", "n", "at").distinct()
+    whole = described.join(long.select("class").distinct(), "class", "left_semi").select(
+        "class", "sketch").dropDuplicates(["class"])
+    members = materialize(long.join(whole, "class"))
     close = _block_pairs(members.withColumn("label", F.col("class")), percent, 2)
     once = lambda pairs: pairs.select(F.least("a", "b").alias("a"),
                                       F.greatest("a", "b").alias("b")).distinct()
@@ -391,7 +429,7 @@ def jaccard_join(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     # The texts of all classes that have any candidate; later pairs are among them.
     nodes = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
     chosen = (described.join(nodes, "class").groupBy("class")
-              .agg(F.min(F.struct("doc_id", "text_key")).alias("row"))
+              .agg(F.min(F.struct("doc_id", "text_key", "n_shingles", "sketch")).alias("row"))
               .select("class", "row.*"))
     chosen = materialize(chosen)
     sets = materialize(
@@ -399,12 +437,14 @@ def jaccard_join(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
         .mapInArrow(_packed_texts(broadcast_keys(chosen, "text_key")),
                     f"id {kind}, key long, text binary")
         .join(chosen, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key")))
-        .select("class", "text").dropDuplicates(["class"]))
+        .select("class", "text", "n_shingles", "sketch").dropDuplicates(["class"]))
 
     def verified(candidates: DataFrame) -> DataFrame:
-        return (candidates.join(sets.select(F.col("class").alias("a"), F.col("text").alias("x")), "a")
-                .join(sets.select(F.col("class").alias("b"), F.col("text").alias("y")), "b")
-                .select("a", "b", "x", "y").mapInArrow(_verify(k, percent), "a binary, b binary"))
+        side = lambda key, text, n, sketch: sets.toDF(key, text, n, sketch)
+        return (candidates.join(side("a", "x", "n_x", "sketch_x"), "a")
+                .join(side("b", "y", "n_y", "sketch_y"), "b")
+                .select("a", "b", "x", "y", "n_x", "n_y", "sketch_x", "sketch_y")
+                .mapInArrow(_verify(k, percent), "a binary, b binary"))
 
     links = materialize(verified(pairs))
     labels = connected(links)
