@@ -96,14 +96,13 @@ def plan_mix(docs: DataFrame) -> DataFrame:
 
 def training_order(docs: DataFrame) -> DataFrame:
     """The documents that the mix takes, as often as it does, sorted by their moment."""
-    plan = (plan_mix(docs).where("copies > 0").groupBy("doc_id", "row_hash")
-            .agg(F.flatten(F.collect_list("due")).alias("due")))
-    once = (docs.withColumn("row_hash", F.xxhash64(*sorted(docs.columns)))
-            .dropDuplicates(["doc_id", "row_hash"]))
-    mine = [F.col(f"d.{c}") for c in docs.columns]
-    return (once.alias("d").join(plan.alias("p"), F.col("d.doc_id").eqNullSafe(F.col("p.doc_id"))
-                                 & (F.col("d.row_hash") == F.col("p.row_hash")))
-            .select(*mine, F.explode("p.due").alias("_due"))
+    # Two hashes, never null, name a row: the texts are shuffled once for both steps below.
+    key = ["row_hash", "id_hash"]
+    plan = (plan_mix(docs).where("copies > 0").withColumn("id_hash", F.xxhash64("doc_id"))
+            .groupBy(key).agg(F.flatten(F.collect_list("due")).alias("_due")))
+    once = docs.withColumns({"row_hash": F.xxhash64(*sorted(docs.columns)),
+                             "id_hash": F.xxhash64("doc_id")}).dropDuplicates(key)
+    return (once.join(plan, key).select(*docs.columns, F.explode("_due").alias("_due"))
             .orderBy("_due", "doc_id").drop("_due"))
 
 
