@@ -475,11 +475,12 @@ def drop_similar(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     """
     first = (jaccard_join(docs, k, percent)
              .groupBy(F.coalesce("component", F.concat_ws("/", "doc_id", "text_key").cast("binary")))
-             .agg(F.min(F.struct("doc_id", "text_key")).alias("row")).select("row.*"))
-    keyed = docs.withColumn("_key", F.xxhash64("text")).dropDuplicates(["doc_id", "_key"])
-    return (keyed.alias("d").join(first.alias("f"), F.col("d.doc_id").eqNullSafe(F.col("f.doc_id"))
-                                  & (F.col("d._key") == F.col("f.text_key")), "left_semi")
-            .select(*docs.columns))
+             .agg(F.min(F.struct("doc_id", "text_key")).alias("row"))
+             .select(F.xxhash64("row.doc_id").alias("_id"), F.col("row.text_key").alias("_text")))
+    # Two hashes, never null, stand for a row: the texts are shuffled once for both steps.
+    key = ["_id", "_text"]
+    keyed = docs.withColumns({"_id": F.xxhash64("doc_id"), "_text": F.xxhash64("text")})
+    return keyed.dropDuplicates(key).join(first, key, "left_semi").select(*docs.columns)
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
