@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickwright.llm.decontaminate import drop_contaminated
 from tickwright.llm.jaccard_join import drop_similar
 from tickwright.llm.mixing import training_order
-from tickwright.llm.quality_rules import judge
+from tickwright.llm.quality_rules import drop_rejected
 from tickwright.llm.sharding import ring_shards
 from tickwright.session import materialize
 from tickwright.sources.tables import read_table
@@ -18,8 +18,7 @@ from tickwright.sources.tables import read_table
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject."""
-    rest = tuple(c for c in docs.columns if c not in ("doc_id", "lang", "source"))
-    return judge(docs, keep=rest).where("kept").select(*docs.columns)
+    return drop_rejected(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

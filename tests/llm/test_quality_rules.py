@@ -1,7 +1,7 @@
 import random
 import re
 
-from tickwright.llm.quality_rules import judge
+from tickwright.llm.quality_rules import drop_rejected, judge
 
 
 def counts(text):
@@ -42,3 +42,13 @@ def test_thresholds_follow_the_source(documents):
 
 def test_empty_table(documents):
     assert judge(documents([(1, "a")]).where("false")).count() == 0
+
+
+def test_dropping_leaves_the_kept_rows_whole(documents):
+    good = " ".join(f"word{i}" for i in range(30))
+    rows = [(1, good), (1, good), (2, "too short"), (3, None), (None, good), (None, ""), (4, good, None, "web"),
+            (5, "again and " * 20, "en", None)]
+    docs = documents(rows)
+    kept = sorted((r.doc_id or 0, r.text, r.lang, r.n_chars) for r in drop_rejected(docs).collect())
+    assert [k[0] for k in kept] == [0, 1, 1, 4]
+    assert all(k[1] == good and k[3] == len(good) for k in kept)

@@ -158,6 +158,16 @@ def judge(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
             .drop("of_lang", "of_source"))
 
 
+def drop_rejected(docs: DataFrame) -> DataFrame:
+    """The documents that are kept, with all their columns."""
+    # Two hashes, never null, stand for a row, so that no text is stored on the way.
+    key = ["_id", "_content"]
+    keyed = docs.withColumns({"_id": F.xxhash64("doc_id"), "_content": F.xxhash64(
+        "text", F.isnull("lang"), "lang", F.isnull("source"), "source")})
+    rejected = materialize(judge(keyed, tuple(key)).where("not kept").select(*key).distinct())
+    return keyed.join(rejected, key, "left_anti").select(*docs.columns)
+
+
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Measures and verdict of every document."""
     return judge(read_table(spark, root, "documents")).select(
