@@ -1,6 +1,7 @@
 import random
 import re
 
+from tickwright.llm import jaccard_join as module
 from tickwright.llm.jaccard_join import jaccard_join
 
 
@@ -59,6 +60,21 @@ def test_long_lists_are_tested_in_blocks(documents, monkeypatch):
         "doc_id", "n_shingles", "component_id").collect()) == brute_force(rows, 3, 90)
 
 
+def test_variants_that_link_only_to_their_original(documents, monkeypatch):
+    """Invented texts: each variant has its own tenth of the words of one original."""
+    monkeypatch.setattr(module, "BLOCK", 100)
+    rng = random.Random(3)
+    original = [f"w{i}" for i in range(100)]
+    rows = [(0, " ".join(original))]
+    for v in range(1, 401):
+        own = set(rng.sample(range(100), 10))
+        rows.append((v, " ".join(f"v{v}x{i}" if i in own else w for i, w in enumerate(original))))
+    got = jaccard_join(documents(rows), 1, 80)
+    assert sorted(tuple(r) for r in got.select(
+        "doc_id", "n_shingles", "component_id").collect()) == brute_force(rows, 1, 80)
+    assert got.select("component_id").distinct().count() == 1
+
+
 def test_repeated_rows_and_empty_table(documents):
     rows = [(5, "a b c d e f"), (5, "a b c d e f"), (3, "a b c d e f"), (9, None)]
     got = sorted(tuple(r) for r in jaccard_join(documents(rows)).select(

@@ -302,7 +302,8 @@ def _short_lists(percent):
 def _long_lists(percent, closest):
     """Pairs in blocks of long lists that are in different components.
 
-    ``closest``: only so many for each member, those that differ least.
+    ``closest``: only so many for each member, those that differ least. Members of
+    both blocks choose, so every member that has any candidate is in some pair.
     """
     def run(batches):
         for table in _whole_groups(batches, ["gram", "low", "high"]):
@@ -317,9 +318,12 @@ def _long_lists(percent, closest):
                 if low[start] != high[start]:
                     own = own[slot[start:end] == low[start]]
                     other = other[slot[start:end] == high[start]]
+                sides = [(i, other) for i in own]
+                if closest and low[start] != high[start]:
+                    sides += [(i, own) for i in other]
                 found = []
-                for i in own:
-                    j = other[label[other] != label[i]]
+                for i, others in sides:
+                    j = others[label[others] != label[i]]
                     if low[start] == high[start] and not closest:
                         j = j[j > i]
                     apart = lists.distance(np.full(len(j), i), j)
@@ -426,7 +430,7 @@ def jaccard_join(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
                                       F.greatest("a", "b").alias("b")).distinct()
     pairs = materialize(once(met.where("a is not null").select("a", "b").union(close)))
 
-    # The texts of all classes that have any candidate; later pairs are among them.
+    # The texts of all classes that have any candidate, so also of those in later pairs.
     nodes = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
     chosen = (described.join(nodes, "class").groupBy("class")
               .agg(F.min(F.struct("doc_id", "text_key", "n_shingles", "sketch")).alias("row"))
