@@ -1,10 +1,11 @@
 """Drop lines that follow a template which recurs across documents.
 
 Lines go down a tree of fixed depth: by their number of words, then by their
-leading words, where words with a digit count as a variable field. In the leaves
-that many texts reach, a word that most lines have at a place belongs to the
-template there, and other places are variable fields. Lines that fit the
-template of such a leaf are dropped.
+leading words, where words with a digit count as a variable field. A leaf may
+hold many templates. How many lines of the leaf have a word at its place tells
+fixed words from variable ones: a line's template consists of its best supported
+words, as many as it must share with others. Lines of one template are dropped
+if enough different texts have them.
 """
 
 from __future__ import annotations
@@ -15,65 +16,78 @@ from tickwright.llm.quality_rules import bound, words_of
 from tickwright.session import materialize
 from tickwright.sources.tables import read_table
 
-# Leading words that choose the branch; texts that must share a template; share
-# of a leaf's lines that make a word fixed; share of fixed places that must fit.
+# Leading words that choose the branch; share of the places after them that must be fixed.
 LEADING = 3
-LEAST_TEXTS = 8
-FIXED = 0.5
 FIT = 0.6
+# Different texts that must share a template.
+LEAST_TEXTS = 8
+# Share of a line's places that must hold fixed words, so that rows of figures stay.
+WORDED = 0.33
+# The code of any word with a digit.
+NUMBER = 0
 
 
-def _masked(word: Column) -> Column:
-    return F.when(word.rlike("[0-9]"), F.lit("<*>")).otherwise(word)
-
-
-def _leaf(words: Column) -> Column:
-    """The leaf of a line, or null for a line without words."""
-    return F.when(F.size(words) > 0, F.xxhash64(
-        F.size(words), *(_masked(F.get(words, F.lit(i))) for i in range(LEADING))))
+def _codes(words: Column) -> Column:
+    return F.transform(words, lambda w: F.when(w.rlike("[0-9]"), NUMBER).otherwise(F.xxhash64(w)))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """The distinct texts' lines: hash of the text, number, leaf and words of the line."""
+    """The distinct texts' lines that have words: hash of the text, number, leaf and codes of words."""
     split = F.transform(F.split("text", "\n"), lambda line, i: bound(
-        words_of(line), lambda w: F.struct(i.alias("line"), _leaf(w).alias("leaf"), w.alias("words"))))
+        _codes(words_of(line)), lambda w: F.struct(
+            i.alias("line"), F.xxhash64(F.size(w), F.slice(w, 1, LEADING)).alias("leaf"),
+            w.alias("codes"))))
     return docs.where("text is not null").select(
         F.xxhash64("text").alias("text_key"), F.explode(split).alias("l")).select(
-        "text_key", "l.*").where("leaf is not null")
+        "text_key", "l.*").where(F.size("codes") > 0)
+
 
+def line_templates(lines: DataFrame) -> DataFrame:
+    """Template of each kind of line: ``shape`` (hash of its codes), ``template`` and ``least_texts``.
 
-def recurring_templates(lines: DataFrame) -> DataFrame:
-    """Template of each leaf: ``leaf`` and ``template``, a map from place to its fixed word."""
-    sizes = lines.groupBy("leaf").agg(F.count("*").alias("lines"))
-    words = (lines.select("leaf", F.posexplode("words").alias("place", "word"))
-             .groupBy("leaf", "place", _masked(F.col("word")).alias("word")).agg(F.count("*").alias("n")))
-    # Over half of the lines: at most one word at each place.
-    return (words.join(sizes, "leaf").where(F.col("n") > FIXED * F.col("lines"))
-            .groupBy("leaf").agg(F.map_from_entries(F.collect_list(F.struct("place", "word")))
-                                 .alias("template")))
+    Lines with too few fixed words have no template.
+    """
+    support = (lines.select("leaf", F.posexplode("codes").alias("place", "code"))
+               .groupBy("leaf", "place", "code").agg(F.count("*").alias("n")))
+    size = F.size("words")
+    # Leading words have the most support in their leaf, so they are always among the first.
+    shared = (F.least(size, F.lit(LEADING))
+              + F.ceil(FIT * F.greatest(size - LEADING, F.lit(0)))).cast("int")
+    least = F.get(F.sort_array(F.col("words.n"), asc=False), shared - 1)
+    return (lines.select("leaf", "codes").distinct()
+            .select("leaf", F.xxhash64("codes").alias("shape"), F.posexplode("codes").alias("place", "code"))
+            .join(support, ["leaf", "place", "code"])
+            .groupBy("leaf", "shape").agg(F.collect_list(F.struct("place", "code", "n")).alias("words"))
+            .withColumn("least", least)
+            .select("leaf", "shape", size.alias("size"), F.array_sort(F.transform(
+                F.filter("words", lambda w: w["n"] >= F.col("least")),
+                lambda w: F.struct(w["place"], w["code"]))).alias("fixed"))
+            .where(F.size(F.filter("fixed", lambda w: w["code"] != NUMBER)) >= WORDED * F.col("size"))
+            .select("shape", F.xxhash64("leaf", "fixed").alias("template"),
+                    F.lit(LEAST_TEXTS).alias("least_texts")))
 
 
 def drop_template_lines(docs: DataFrame) -> DataFrame:
     """Documents without the lines that follow a recurring template.
 
-    A template recurs when lines of at least ``LEAST_TEXTS`` different texts fit
-    it; copies of a text count once. Returns one row for each input row:
-    ``doc_id``, ``n_lines``, ``n_dropped`` and ``text`` (the other lines, in
-    order). Lines without words stay. A null text stays null and has no lines.
-    Other columns are not read.
+    A template recurs when at least ``LEAST_TEXTS`` different texts have lines of
+    it; copies of a text count once. Returns one row for each input row: ``doc_id``, ``n_lines``,
+    ``n_dropped`` and ``text`` (the other lines, in order). Lines without words
+    and rows of figures stay. A null text stays null and has no lines. Other
+    columns are not read.
     """
-    # Only leaves that enough texts reach can hold a recurring template.
-    reached = materialize(
-        _lines(docs).select("leaf", "text_key").distinct().groupBy("leaf").agg(
-            F.count("*").alias("texts")).where(F.col("texts") >= LEAST_TEXTS).select("leaf"))
-    lines = materialize(_lines(docs).join(reached, "leaf").dropDuplicates(["text_key", "line"]))
-    fits = F.aggregate(F.map_entries("template"), F.lit(0), lambda n, e: n + F.when(
-        _masked(F.get("words", e["key"])) == e["value"], 1).otherwise(0))
-    following = (lines.join(recurring_templates(lines), "leaf")
-                 .where(fits >= FIT * F.size("words")).select("leaf", "text_key", "line"))
-    enough = (following.select("leaf", "text_key").distinct().groupBy("leaf")
-              .agg(F.count("*").alias("texts")).where(F.col("texts") >= LEAST_TEXTS).select("leaf"))
-    dropped = materialize(following.join(enough, "leaf").groupBy("text_key").agg(
+    # Only leaves that different texts reach can hold a recurring template.
+    reached = materialize(_lines(docs).groupBy("leaf").agg(
+        F.min("text_key").alias("a"), F.max("text_key").alias("b")).where("a < b").select("leaf"))
+    lines = materialize(_lines(docs).join(reached, "leaf", "left_semi")
+                        .dropDuplicates(["text_key", "line"]))
+    following = materialize(
+        lines.select("text_key", "line", F.xxhash64("codes").alias("shape"))
+        .join(line_templates(lines), "shape").select("template", "least_texts", "text_key", "line"))
+    enough = (following.select("template", "least_texts", "text_key").distinct()
+              .groupBy("template", "least_texts").agg(F.count("*").alias("texts"))
+              .where("texts >= least_texts").select("template"))
+    dropped = materialize(following.join(enough, "template", "left_semi").groupBy("text_key").agg(
         F.collect_set("line").alias("dropped")))
     split = F.split("text", "\n")
     return (docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
