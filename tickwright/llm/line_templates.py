@@ -5,7 +5,7 @@ leading words, where words with a digit count as a variable field. A leaf may
 hold many templates. How many lines of the leaf have a word at its place tells
 fixed words from variable ones: a line's template consists of its best supported
 words, as many as it must share with others. Lines of one template are dropped
-if enough different texts have them.
+if enough different texts have them: two for a long line, more for a short one.
 """
 
 from __future__ import annotations
@@ -19,8 +19,10 @@ from tickwright.sources.tables import read_table
 # Leading words that choose the branch; share of the places after them that must be fixed.
 LEADING = 3
 FIT = 0.6
-# Different texts that must share a template.
+# Different texts that must share a template, and how many words make a line long.
 LEAST_TEXTS = 8
+LEAST_TEXTS_LONG = 2
+LONG = 15
 # Share of a line's places that must hold fixed words, so that rows of figures stay.
 WORDED = 0.33
 # The code of any word with a digit.
@@ -32,14 +34,14 @@ def _codes(words: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """The distinct texts' lines that have words: hash of the text, number, leaf and codes of words."""
+    """The distinct texts' lines that have words: hash of the text, number, leaf and words."""
     split = F.transform(F.split("text", "\n"), lambda line, i: bound(
-        _codes(words_of(line)), lambda w: F.struct(
-            i.alias("line"), F.xxhash64(F.size(w), F.slice(w, 1, LEADING)).alias("leaf"),
-            w.alias("codes"))))
+        words_of(line), lambda w: F.struct(
+            i.alias("line"), F.when(F.size(w) > 0, F.xxhash64(
+                F.size(w), _codes(F.slice(w, 1, LEADING)))).alias("leaf"), w.alias("words"))))
     return docs.where("text is not null").select(
         F.xxhash64("text").alias("text_key"), F.explode(split).alias("l")).select(
-        "text_key", "l.*").where(F.size("codes") > 0)
+        "text_key", "l.*").where("leaf is not null")
 
 
 def line_templates(lines: DataFrame) -> DataFrame:
@@ -54,24 +56,25 @@ def line_templates(lines: DataFrame) -> DataFrame:
     shared = (F.least(size, F.lit(LEADING))
               + F.ceil(FIT * F.greatest(size - LEADING, F.lit(0)))).cast("int")
     least = F.get(F.sort_array(F.col("words.n"), asc=False), shared - 1)
+    fixed = bound(least, lambda n: F.array_sort(F.transform(
+        F.filter("words", lambda w: w["n"] >= n), lambda w: F.struct(w["place"], w["code"]))))
     return (lines.select("leaf", "codes").distinct()
             .select("leaf", F.xxhash64("codes").alias("shape"), F.posexplode("codes").alias("place", "code"))
             .join(support, ["leaf", "place", "code"])
             .groupBy("leaf", "shape").agg(F.collect_list(F.struct("place", "code", "n")).alias("words"))
-            .withColumn("least", least)
-            .select("leaf", "shape", size.alias("size"), F.array_sort(F.transform(
-                F.filter("words", lambda w: w["n"] >= F.col("least")),
-                lambda w: F.struct(w["place"], w["code"]))).alias("fixed"))
+            .select("leaf", "shape", size.alias("size"), fixed.alias("fixed"))
             .where(F.size(F.filter("fixed", lambda w: w["code"] != NUMBER)) >= WORDED * F.col("size"))
             .select("shape", F.xxhash64("leaf", "fixed").alias("template"),
-                    F.lit(LEAST_TEXTS).alias("least_texts")))
+                    F.when(F.col("size") >= LONG, LEAST_TEXTS_LONG).otherwise(LEAST_TEXTS)
+                    .alias("least_texts")))
 
 
 def drop_template_lines(docs: DataFrame) -> DataFrame:
     """Documents without the lines that follow a recurring template.
 
     A template recurs when at least ``LEAST_TEXTS`` different texts have lines of
-    it; copies of a text count once. Returns one row for each input row: ``doc_id``, ``n_lines``,
+    it, or ``LEAST_TEXTS_LONG`` if these have ``LONG`` words or more; copies of a
+    text count once. Returns one row for each input row: ``doc_id``, ``n_lines``,
     ``n_dropped`` and ``text`` (the other lines, in order). Lines without words
     and rows of figures stay. A null text stays null and has no lines. Other
     columns are not read.
@@ -80,6 +83,7 @@ def drop_template_lines(docs: DataFrame) -> DataFrame:
     reached = materialize(_lines(docs).groupBy("leaf").agg(
         F.min("text_key").alias("a"), F.max("text_key").alias("b")).where("a < b").select("leaf"))
     lines = materialize(_lines(docs).join(reached, "leaf", "left_semi")
+                        .select("text_key", "line", "leaf", _codes(F.col("words")).alias("codes"))
                         .dropDuplicates(["text_key", "line"]))
     following = materialize(
         lines.select("text_key", "line", F.xxhash64("codes").alias("shape"))
