@@ -38,6 +38,22 @@ def test_matches_brute_force(documents, monkeypatch):
     assert [got[i] for i in range(len(texts))] == brute_force(texts)
 
 
+def test_no_task_holds_all_fragments_of_a_common_anchor(documents, monkeypatch):
+    merge = repeats._merge
+
+    def bounded(batches):
+        batches = list(batches)
+        kinds = Counter(key for b in batches for key in b.column(0).to_pylist())
+        assert max(kinds.values(), default=0) <= 5
+        return merge(iter(batches))
+    monkeypatch.setattr(repeats, "MOST_KINDS", 5, raising=False)
+    monkeypatch.setattr(repeats, "_merge", bounded)
+    texts = made_up(17)
+    got = {r.doc_id: (r.n_bytes, r.n_spans, bytes(r.kept))
+           for r in remove_repeats(documents(list(enumerate(texts)))).collect()}
+    assert [got[i] for i in range(len(texts))] == brute_force(texts)
+
+
 def test_long_texts_are_read_in_pieces(monkeypatch):
     import numpy as np
     text = np.frombuffer("".join(made_up(14)[:60]).encode(), np.uint8)

@@ -11,6 +11,9 @@ A string counts when it has ``SPAN`` bytes or more. The search has two parts:
    one symbol after the other, without sorting the suffixes of all again. A
    symbol is ``SYMBOL`` bytes, so few refinements reach ``SPAN`` bytes. Suffixes
    that still share a block then have that common prefix.
+
+Where very many different fragments meet at one anchor, their windows are counted
+by hash instead, so no task holds all fragments of an anchor.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tickwright.llm.keymap import allowed, broadcast_keys, unpack
 from tickwright.llm.tokens import BYTE_CODES, mix, power_tables, text_chunks
@@ -31,6 +34,8 @@ DEPTH = SPAN // SYMBOL
 PIECE = 1 << 18
 # Bytes of fragments that one task merges, about; it needs some fifty times as much memory.
 TASK_BYTES = 4 << 20
+# Different fragments of one anchor that a task may merge: about a quarter of its bytes.
+MOST_KINDS = TASK_BYTES // (4 * (SPAN + GRAM))
 _PLACE = np.uint64((1 << 21) - 1)
 
 
@@ -208,6 +213,39 @@ def _merge(batches):
          pa.array(inner[first]), pa.array(inner[last] + SPAN)], ["key", "print", "low", "high"])
 
 
+def _windows(batches):
+    """The hash of each window of the fragments."""
+    for whole in batches:
+        for low in range(0, len(whole), 512):
+            batch = whole.slice(low, 512)
+            bodies = batch.column(4).to_pylist()
+            starts = batch.column(2).to_numpy().astype(np.int64)
+            sizes = np.array([len(b) for b in bodies])
+            of = np.repeat(np.arange(len(bodies)), starts)
+            inner = np.arange(len(of)) - np.repeat(np.cumsum(starts) - starts, starts)
+            at = (np.cumsum(sizes) - sizes)[of] + inner
+            hashes = _Hashes(np.frombuffer(b"".join(bodies), np.uint8)).of(at, at + SPAN)
+            pick = pa.array(of)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pick), batch.column(1).take(pick), batch.column(3).take(pick),
+                 pa.array(inner), pa.array(hashes.view(np.int64))],
+                ["key", "print", "n", "start", "window"])
+
+
+def _count_windows(fragments: DataFrame) -> DataFrame:
+    """What ``_merge`` finds, for anchors of any number of fragments."""
+    windows = materialize(fragments.mapInArrow(
+        _windows, "key long, print long, n long, start long, window long"))
+    again = windows.groupBy("key", "window").agg(F.sum("n").alias("n")).where("n > 1")
+    # Starts that follow each other have one difference to their rank.
+    rank = F.row_number().over(Window.partitionBy("key", "print").orderBy("start"))
+    return (windows.join(again, ["key", "window"], "left_semi")
+            .select("key", "print", "start", (F.col("start") - rank).alias("run"))
+            .groupBy("key", "print", "run")
+            .agg(F.min("start").alias("low"), (F.max("start") + SPAN).alias("high"))
+            .select("key", "print", "low", "high"))
+
+
 def _cut(batches):
     for batch in batches:
         out = []
@@ -249,12 +287,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     alike = (counted.where("n > 1").join(keys.where("kinds = 1"), "key", "left_semi")
              .select("key", "print", F.lit(0).cast("long").alias("low"),
                      (F.col("starts") - 1 + SPAN).cast("long").alias("high")))
-    mixed = materialize(counted.join(keys.where("kinds > 1"), "key", "left_semi"))
+    mixed = materialize(counted.join(keys.where("kinds > 1"), "key"))
     tasks = mixed.count() * (SPAN + GRAM) // TASK_BYTES + 1
     bodies = fragments.where("body is not null").select("key", "print", "body")
-    merged = (bodies.join(mixed, ["key", "print"]).dropDuplicates(["key", "print"])
-              .select("key", "print", "starts", "n", "body").repartition(tasks, "key")
+    with_bodies = lambda some: (bodies.join(some, ["key", "print"]).dropDuplicates(["key", "print"])
+                                .select("key", "print", "starts", "n", "body"))
+    merged = (with_bodies(mixed.where(F.col("kinds") <= MOST_KINDS)).repartition(tasks, "key")
               .mapInArrow(_merge, "key long, print long, low long, high long"))
+    crowded = mixed.where(F.col("kinds") > MOST_KINDS)
+    if not crowded.isEmpty():
+        merged = merged.union(_count_windows(with_bodies(crowded)))
     spans = materialize(merged.union(alike))
     of_text = (fragments.select("text_key", "at", "key", "print").join(spans, ["key", "print"])
                .groupBy("text_key").agg(F.collect_set(F.struct(
