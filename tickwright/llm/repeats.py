@@ -6,11 +6,10 @@ A string counts when it has ``SPAN`` bytes or more. The search has two parts:
    of ``GRAM`` bytes inside it. Equal windows name equal anchors, so a fragment
    of text goes only where the same anchor occurs again. Equal fragments are
    counted and travel once.
-2. The fragments that meet are merged as Burrows-Wheeler transforms. Each batch
-   is a shard with its own sorted suffixes; the shards' interleave is refined by
-   one symbol after the other, without sorting the suffixes of all again. A
-   symbol is ``SYMBOL`` bytes, so few refinements reach ``SPAN`` bytes. Suffixes
-   that still share a block then have that common prefix.
+2. The suffixes of the fragments that meet are sorted by one symbol after the
+   other, as in a Burrows-Wheeler transform. A symbol is ``SYMBOL`` bytes, so few
+   refinements reach ``SPAN`` bytes. Suffixes that still share a block then have
+   that common prefix.
 
 Where very many different fragments meet at one anchor, their windows are counted
 by hash instead, so no task holds all fragments of an anchor.
