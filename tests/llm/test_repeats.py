@@ -1,6 +1,8 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
+
 from tickwright.llm import repeats
 from tickwright.llm.repeats import SPAN, merge_shards, remove_repeats
 
@@ -54,6 +56,21 @@ def test_no_task_holds_all_fragments_of_a_common_anchor(documents, monkeypatch):
     assert [got[i] for i in range(len(texts))] == brute_force(texts)
 
 
+def test_lots_are_bounded_and_keep_anchors_whole(monkeypatch):
+    monkeypatch.setattr(repeats, "LOT_BYTES", 5000)
+    rng = random.Random(18)
+    keys = sorted(rng.choices(range(40), k=300))
+    bodies = [b"x" * rng.randint(0, 600) for _ in keys]
+    table = pa.table({"key": keys, "print": keys, "starts": keys, "n": keys, "body": bodies})
+    lots = [[(k, b) for part in lot for k, b in zip(part["key"].to_pylist(), part["body"].to_pylist())]
+            for lot in repeats._lots(iter(table.to_batches(max_chunksize=37)))]
+    assert [row for lot in lots for row in lot] == list(zip(keys, bodies))
+    assert len(lots) > 5
+    for lot, following in zip(lots, [*lots[1:], [(None, b"")]]):
+        assert lot[-1][0] != following[0][0]
+        assert sum(len(b) for k, b in lot if k != lot[-1][0]) < 5000
+
+
 def test_long_texts_are_read_in_pieces(monkeypatch):
     import numpy as np
     text = np.frombuffer("".join(made_up(14)[:60]).encode(), np.uint8)

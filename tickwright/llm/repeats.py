@@ -21,6 +21,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tickwright.llm.keymap import allowed, broadcast_keys, unpack
@@ -31,8 +32,9 @@ from tickwright.sources.tables import read_table
 SPAN, GRAM, SYMBOL = 400, 160, 200
 DEPTH = SPAN // SYMBOL
 PIECE = 1 << 18
-# Bytes of fragments that one task merges, about; it needs some fifty times as much memory.
-TASK_BYTES = 4 << 20
+# Bytes of fragments for one task, about, and of those that it merges at a time. A merge
+# needs some fifty times as much memory.
+TASK_BYTES, LOT_BYTES = 4 << 20, 1 << 20
 # Different fragments of one anchor that a task may merge: about a quarter of its bytes.
 MOST_KINDS = TASK_BYTES // (4 * (SPAN + GRAM))
 _PLACE = np.uint64((1 << 21) - 1)
@@ -182,16 +184,34 @@ def merge_shards(shards: list[list[bytes]]) -> np.ndarray:
     return all_of.block[:all_of.n]
 
 
+def _lots(batches):
+    """Rows sorted by anchor, cut between anchors into lots of about ``LOT_BYTES``."""
+    lot, held, last = [], 0, None
+    for batch in batches:
+        if not len(batch):
+            continue
+        keys = batch.column(0).to_numpy()
+        sizes = np.r_[0, np.cumsum(pc.binary_length(batch.column(4)).to_numpy())]
+        begin = 0
+        for new in np.flatnonzero(np.r_[keys[0] != last, keys[1:] != keys[:-1]]).tolist():
+            if held + sizes[new] - sizes[begin] >= LOT_BYTES:
+                yield [*lot, batch.slice(begin, new - begin)]
+                lot, held, begin = [], 0, new
+        lot.append(batch.slice(begin))
+        held, last = held + sizes[-1] - sizes[begin], keys[-1]
+    if lot:
+        yield lot
+
+
 def _merge(batches):
     """Which starts of each fragment begin a string that occurs elsewhere too."""
-    shards, rows = [], []
-    for batch in batches:
-        if len(batch):
-            shards.append(batch.column(4).to_pylist())
-            rows.append(pa.Table.from_batches([batch]).select(["key", "print", "starts", "n"]))
-    if not shards:
-        return
-    table = pa.concat_tables(rows).combine_chunks()
+    for lot in _lots(batches):
+        yield _merge_lot([batch for batch in lot if len(batch)])
+
+
+def _merge_lot(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    shards = [batch.column(4).to_pylist() for batch in batches]
+    table = pa.Table.from_batches(batches).select(["key", "print", "starts", "n"]).combine_chunks()
     starts, times = table["starts"].to_numpy(), table["n"].to_numpy()
     sizes = np.array([len(s) for shard in shards for s in shard])
     begin = np.cumsum(sizes) - sizes
@@ -207,7 +227,7 @@ def _merge(batches):
     stop[:-1] &= ~again[1:] | (of[1:] != of[:-1])
     first, last = np.flatnonzero(new), np.flatnonzero(stop)
     pick = pa.array(of[first])
-    yield pa.RecordBatch.from_arrays(
+    return pa.RecordBatch.from_arrays(
         [table["key"].combine_chunks().take(pick), table["print"].combine_chunks().take(pick),
          pa.array(inner[first]), pa.array(inner[last] + SPAN)], ["key", "print", "low", "high"])
 
@@ -292,7 +312,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     with_bodies = lambda some: (bodies.join(some, ["key", "print"]).dropDuplicates(["key", "print"])
                                 .select("key", "print", "starts", "n", "body"))
     merged = (with_bodies(mixed.where(F.col("kinds") <= MOST_KINDS)).repartition(tasks, "key")
-              .mapInArrow(_merge, "key long, print long, low long, high long"))
+              .sortWithinPartitions("key").mapInArrow(_merge, "key long, print long, low long, high long"))
     crowded = mixed.where(F.col("kinds") > MOST_KINDS)
     if not crowded.isEmpty():
         merged = merged.union(_count_windows(with_bodies(crowded)))
