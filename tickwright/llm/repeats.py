@@ -309,13 +309,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     mixed = materialize(counted.join(keys.where("kinds > 1"), "key"))
     tasks = mixed.count() * (SPAN + GRAM) // TASK_BYTES + 1
     bodies = fragments.where("body is not null").select("key", "print", "body")
-    with_bodies = lambda some: (bodies.join(some, ["key", "print"]).dropDuplicates(["key", "print"])
-                                .select("key", "print", "starts", "n", "body"))
-    merged = (with_bodies(mixed.where(F.col("kinds") <= MOST_KINDS)).repartition(tasks, "key")
+    fragment = ["key", "print", "starts", "n", "body"]
+    differing = materialize(bodies.join(mixed, ["key", "print"]).dropDuplicates(["key", "print"])
+                            .select(*fragment, "kinds"))
+    merged = (differing.where(F.col("kinds") <= MOST_KINDS).select(*fragment).repartition(tasks, "key")
               .sortWithinPartitions("key").mapInArrow(_merge, "key long, print long, low long, high long"))
-    crowded = mixed.where(F.col("kinds") > MOST_KINDS)
+    crowded = differing.where(F.col("kinds") > MOST_KINDS).select(*fragment)
     if not crowded.isEmpty():
-        merged = merged.union(_count_windows(with_bodies(crowded)))
+        merged = merged.union(_count_windows(crowded))
     spans = materialize(merged.union(alike))
     of_text = (fragments.select("text_key", "at", "key", "print").join(spans, ["key", "print"])
                .groupBy("text_key").agg(F.collect_set(F.struct(
