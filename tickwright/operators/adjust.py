@@ -14,8 +14,8 @@ def _with_factors(fact: DataFrame, ranges: DataFrame) -> DataFrame:
                      & (fact["date"] <= r["valid_to"]), "left")
 
 
-def adjust_closes(fact: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Every fact bar with its split-adjusted close.
+def adjust_closes(fact: DataFrame, ranges: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every fact bar with its split-adjusted close, and the columns of ``fact`` named in ``keep``.
 
     A bar whose date lies in one of its symbol's ranges (both ends
     inclusive) gets ``close / factor`` rounded to 2 places, ties away from
@@ -25,7 +25,7 @@ def adjust_closes(fact: DataFrame, ranges: DataFrame) -> DataFrame:
     joined = _with_factors(fact, ranges)
     adjusted = round_half_up_2(F.col("close") / F.col("factor"))
     return joined.select("symbol", "date", "close",
-                         F.coalesce(adjusted, F.col("close")).alias("split_close_price"))
+                         F.coalesce(adjusted, F.col("close")).alias("split_close_price"), *keep)
 
 
 def adjust_closes_compatible(fact: DataFrame, whole_ranges: DataFrame) -> DataFrame:

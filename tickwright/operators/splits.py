@@ -38,17 +38,21 @@ def quarantined_split_events(events: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def usable_splits(events: DataFrame) -> DataFrame:
+    """Records with a date and a positive ratio as (symbol, split_date, split_ratio, recorded_at)."""
+    return (events.where(_reason().isNull())
+            .select(clean_symbol("symbol").alias("symbol"),
+                    local_date_prefix("split_at").alias("split_date"),
+                    F.col("split_ratio").cast("double").alias("split_ratio"), "recorded_at"))
+
+
 def clean_splits(events: DataFrame) -> DataFrame:
     """The clean long split table: one row per distinct (symbol, split_date, split_ratio).
 
     Repeated records of one split collapse; two different ratios recorded
     on one date stay two rows. Unknown symbols are kept.
     """
-    return (events.where(_reason().isNull())
-            .select(clean_symbol("symbol").alias("symbol"),
-                    local_date_prefix("split_at").alias("split_date"),
-                    F.col("split_ratio").cast("double").alias("split_ratio"))
-            .distinct())
+    return usable_splits(events).drop("recorded_at").distinct()
 
 
 def combined_splits(splits: DataFrame) -> DataFrame:

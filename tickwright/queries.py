@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.dates import base_date, calendar_parts
 from tickwright.functions.symbols import clean_symbol
-from tickwright.operators import adjust, bars, documents, quality, returns, rollups, sketches
+from tickwright.operators import (adjust, bars, documents, forecast, history, quality, returns,
+                                  rollups, signals, sketches)
 from tickwright.operators import splits as sp
 from tickwright.operators import universe
 from tickwright.plans.context import QuoteBook
 from tickwright.schemas import HORIZONS
+from tickwright.session import materialize
 
 # ---------------------------------------------------------------- documents
 
@@ -258,6 +260,29 @@ def split_price_jump_check(spark: SparkSession, root: str) -> DataFrame:
     return quality.split_price_jumps(book.fact, sp.combined_splits(book.splits))
 
 
+def unrecorded_split_suspects(spark: SparkSession, root: str, least_jump: float = 1.2) -> DataFrame:
+    """Price jumps that look like a split but have none on record."""
+    book = QuoteBook(spark, root, reuse=False)
+    return signals.split_suspects(book.fact, book.splits, least_jump)
+
+
+def trend_signals(spark: SparkSession, root: str) -> DataFrame:
+    """50 against 200 day average of each symbol's adjusted price, and the days they cross."""
+    return signals.trend_signals(QuoteBook(spark, root).adjusted)
+
+
+def symbol_risk_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Volatility, market sensitivity and deepest fall of each symbol."""
+    return signals.risk_profile(materialize(QuoteBook(spark, root).adjusted))
+
+
+def price_forecast(spark: SparkSession, root: str, cut: str | None = None) -> DataFrame:
+    """Forecasts of the adjusted close after ``cut``, by default over the last 12 months."""
+    adjusted = materialize(QuoteBook(spark, root).adjusted)
+    last = adjusted.where("split_close_price > 0").agg(F.max("date")).scalar()
+    return forecast.forecast(adjusted, F.lit(cut).cast("date") if cut else F.add_months(last, -12))
+
+
 # ---------------------------------------------------------------- returns
 
 
@@ -300,7 +325,6 @@ def multi_horizon_returns(spark: SparkSession, root: str, as_of: str | None = No
     result = returns.returns_for_horizons(book.adjusted, anchor)
     if not tables:
         return result
-    from tickwright.session import materialize
     result = materialize(result)
     for months, name in tables.items():
         (result.where(F.col("months") == months).select("symbol", "pct_change")
@@ -358,6 +382,25 @@ def point_in_time_returns(spark: SparkSession, root: str, day: str | None = None
     return returns.returns_for_horizons(book.adjusted, d)
 
 
+def _returns_of_runs(spark: SparkSession, root: str) -> DataFrame:
+    book = QuoteBook(spark, root)
+    versions = materialize(history.price_versions(book.bars))
+    return history.returns_of_runs(versions, book.docs.select("run_date"),
+                                   history.split_lists(book.split_events))
+
+
+def published_returns_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """The trailing returns that every past run would have published, from what it knew then."""
+    return _returns_of_runs(spark, root).select(
+        "run_date", "symbol", "months", F.col("published_pct").alias("pct_change"))
+
+
+def restated_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Published returns that a later price revision or a late split record proved wrong."""
+    return _returns_of_runs(spark, root).where(
+        ~F.col("published_pct").eqNullSafe(F.col("restated_pct")))
+
+
 # ---------------------------------------------------------------- universe
 
 
@@ -424,6 +467,32 @@ def daily_refresh(spark: SparkSession, root: str, as_of: str | None = None,
     return run_daily_refresh(spark, root, out, as_of)
 
 
+def stored_tables_check(spark: SparkSession, root: str, refresh: bool = True,
+                        out: str | None = None) -> DataFrame:
+    """Missing and unexpected rows of every table that the daily job stores.
+
+    ``refresh=False`` checks the tables as they stand instead of running the job first.
+    """
+    from tickwright.plans.stored_check import check_stored_tables
+    out = out or job_folder(spark, "daily_refresh", root)
+    if refresh:
+        daily_refresh(spark, root, out=out)
+    return check_stored_tables(spark, root, out)
+
+
+def dashboard_extract(spark: SparkSession, root: str, as_of: str | None = None,
+                      out: str | None = None) -> DataFrame:
+    """One stored row per symbol: company, latest price, yearly range and trailing returns."""
+    from tickwright.sources import storage
+    out = out or job_folder(spark, "dashboard_extract", root)
+    book = QuoteBook(spark, root)
+    anchor = F.lit(as_of).cast("date") if as_of else book.as_of()
+    adjusted = materialize(book.adjusted)
+    storage.replace_table(returns.dashboard(adjusted, returns.returns_for_horizons(adjusted, anchor),
+                                            universe.companies(book.landed.listings())), out)
+    return storage.read_table(spark, out)
+
+
 def incremental_bar_merge(spark: SparkSession, root: str, day: str | None = None,
                           out: str | None = None) -> DataFrame:
     """The fact table after run ``day``, from stored candidates of every run.
@@ -457,6 +526,14 @@ def fact_as_of(spark: SparkSession, root: str, day: str | None = None,
     return merge.latest_of(stored).select(*FACT_COLUMNS)
 
 
+def incremental_adjusted_refresh(spark: SparkSession, root: str, day: str | None = None,
+                                 out: str | None = None) -> DataFrame:
+    """Bring the stored adjusted prices up to run ``day``; per symbol, dates inserted and updated."""
+    from tickwright.plans.adjusted_upkeep import refresh_adjusted
+    out = out or job_folder(spark, "incremental_adjusted_refresh", root)
+    return refresh_adjusted(spark, root, out, day)
+
+
 # ---------------------------------------------------------------- streams
 
 
@@ -486,3 +563,10 @@ def stream_fetch_failures(spark: SparkSession, root: str, out: str | None = None
     from tickwright.streaming import jobs
     out = out or job_folder(spark, "stream_fetch_failures", root)
     return jobs.stream_fetch_failures(spark, f"{root.rstrip('/')}/fetch_log.parquet", out)
+
+
+def stream_price_board(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Each symbol's latest adjusted price and day change, from documents and splits read as streams."""
+    from tickwright.streaming.price_board import stream_price_board as follow
+    out, root = out or job_folder(spark, "stream_price_board", root), root.rstrip("/")
+    return follow(spark, f"{root}/quote_docs.parquet", f"{root}/split_events.parquet", out)
