@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickwright.functions.dates import date_from_text, utc_date
 from tickwright.functions.numbers import integer_numeral, plain_decimal
 from tickwright.functions.symbols import clean_symbol
 from tickwright.schemas import (
-    CORRUPT_FIELD,
     META_KEY,
     PAYLOAD,
     PRICE_KEYS,
@@ -56,6 +56,17 @@ def _volume_problem(bars: Column) -> Column:
     return ~F.forall(bars, lambda b: integer_numeral(b[VOLUME_KEY]))
 
 
+def spread_for_parse(docs: DataFrame) -> DataFrame:
+    """Give the JSON parse at least one task per core.
+
+    A landed table is normally many files, scans into more splits than there are
+    cores, and stays as it is. Only one stored as a few large row groups is dealt
+    out before parsing.
+    """
+    want = docs.sparkSession.sparkContext.defaultParallelism
+    return docs.repartition(want) if docs.rdd.getNumPartitions() < want else docs
+
+
 def parse_documents(docs: DataFrame) -> DataFrame:
     """Parse each landed document and decide its fate.
 
@@ -66,27 +77,23 @@ def parse_documents(docs: DataFrame) -> DataFrame:
 
     The parse sits under a generator so Catalyst evaluates ``from_json``
     once per document instead of copying it into every expression that
-    reads a field.
+    reads a field. The body is parsed as the only element of an array: text
+    after the object, or a second object, then shows without another parse.
     """
-    parsed = docs.select(
-        *DOC_COLUMNS, "body",
-        F.explode(F.array(F.from_json(
-            "body", PAYLOAD, {"columnNameOfCorruptRecord": CORRUPT_FIELD}))).alias("p"))
-    p = F.col("p")
+    parsed = docs.select(*DOC_COLUMNS, "body", F.explode(F.array(F.from_json(
+        F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(PAYLOAD),
+        {"allowSingleQuotes": "false"}))).alias("objects"))
+    p = F.get("objects", F.lit(0))
     body = F.col("body")
     series = p[SERIES_KEY]
     meta = p[META_KEY]
     has_series = series.isNotNull() & (F.size(series) > 0)
-    # The typed parse stops at the end of the first object and is lenient about
-    # quotes. As the only element of an array the text must be one whole object.
-    is_object = (F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1,
-                            F.lit(False)) & body.rlike(r"^\s*\{")
-                 & (~body.contains("'") | F.try_parse_json(body).isNotNull()))
+    is_object = (F.size("objects") == 1) & body.rlike(r"^\s*\{")
     vendor = F.arrays_overlap(F.json_object_keys(body),
                               F.array(*[F.lit(k) for k in VENDOR_MESSAGE_KEYS]))
     bars = F.map_values(series)
     reason = (F.when(body.isNull(), "no_body")
-              .when(~is_object, "not_json")
+              .when(~F.coalesce(is_object, F.lit(False)), "not_json")
               .when(~has_series & F.coalesce(vendor, F.lit(False)), "vendor_message")
               .when(meta[SYMBOL_KEY].isNull(), "no_meta")
               .when(~has_series, "empty_series")

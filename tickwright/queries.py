@@ -495,12 +495,13 @@ def dashboard_extract(spark: SparkSession, root: str, as_of: str | None = None,
 
 def incremental_bar_merge(spark: SparkSession, root: str, day: str | None = None,
                           out: str | None = None) -> DataFrame:
-    """The fact table after run ``day``, from stored candidates of every run.
+    """The stored fact table after the bars of run ``day`` were merged into it.
 
     Only runs whose documents changed since the last call are parsed, so days
     may come in any order and late documents are merged.
     """
-    return fact_as_of(spark, root, day, out or job_folder(spark, "incremental_bar_merge", root))
+    from tickwright.plans.adjusted_upkeep import merge_runs
+    return merge_runs(spark, root, out or job_folder(spark, "incremental_bar_merge", root), day)
 
 
 def backfill_daily_runs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -12,14 +12,12 @@ OPEN_KEY, HIGH_KEY, LOW_KEY, CLOSE_KEY, VOLUME_KEY = (
 PRICE_KEYS = (OPEN_KEY, HIGH_KEY, LOW_KEY, CLOSE_KEY)
 # Top-level keys of the vendor's error, quota and information notices.
 VENDOR_MESSAGE_KEYS = ("Error Message", "Note", "Information")
-CORRUPT_FIELD = "_corrupt_record"
 
 # One bar is parsed as a string map so that absent and present fields differ.
 BAR_MAP = T.MapType(T.StringType(), T.StringType())
 PAYLOAD = T.StructType([
     T.StructField(META_KEY, T.MapType(T.StringType(), T.StringType())),
     T.StructField(SERIES_KEY, T.MapType(T.StringType(), BAR_MAP)),
-    T.StructField(CORRUPT_FIELD, T.StringType()),
 ])
 
 # The twelve-column fact table, in the order of the staged CSV snapshot.

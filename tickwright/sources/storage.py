@@ -36,6 +36,11 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str],
      .partitionBy(*partition_by).parquet(path))
 
 
+def append_rows(df: DataFrame, path: str) -> None:
+    """Add rows to the table at ``path``, which is made if it doesn't exist."""
+    df.write.mode("append").parquet(path)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a committed table (a ``_SUCCESS`` marker)."""
     jvm = spark.sparkContext._jvm
