@@ -1,6 +1,7 @@
 """Plan shapes that matter at scale."""
 
 from tickwright import queries as Q
+from tickwright.operators.returns import returns_for_horizons
 from tickwright.plans.context import QuoteBook
 
 
@@ -35,8 +36,12 @@ def test_top_movers_limits_each_partition_before_the_shuffle(spark, data_dir):
 
 def test_no_python_workers_or_nested_loops_in_core_jobs(spark, data_dir):
     root = f"{data_dir}/sf0.001"
-    for job in (Q.split_adjusted_close, Q.multi_horizon_returns, Q.coverage_gaps,
-                Q.trailing_returns_history, Q.run_quality_report):
-        p = plan(job(spark, root))
-        assert "NestedLoop" not in p and "CartesianProduct" not in p, job.__name__
-        assert "PythonUDF" not in p and "EvalPython" not in p, job.__name__
+    book = QuoteBook(spark, root)
+    jobs = {"adjusted": book.adjusted, "returns": returns_for_horizons(book.adjusted, book.as_of())}
+    jobs |= {job.__name__: job(spark, root) for job in (
+        Q.coverage_gaps, Q.trailing_returns_history, Q.run_quality_report, Q.published_returns_by_run,
+        Q.restated_returns, Q.unrecorded_split_suspects, Q.trend_signals)}
+    for name, df in jobs.items():
+        p = plan(df)
+        assert "NestedLoop" not in p and "CartesianProduct" not in p, name
+        assert "PythonUDF" not in p and "EvalPython" not in p, name

@@ -21,6 +21,26 @@ from tickwright.plans.context import QuoteBook
 from tickwright.schemas import HORIZONS
 from tickwright.session import materialize
 
+def job_folder(spark: SparkSession, job: str, root: str) -> str:
+    """Stable output folder of ``job`` for the landed folder ``root``.
+
+    It lives under the session's checkpoint folder, so a rerun finds the
+    state of an earlier, possibly stopped, run.
+    """
+    import zlib
+
+    from tickwright.session import work_root
+    tag = f"{zlib.crc32(root.rstrip('/').encode()):08x}"
+    return f"{work_root(spark)}/{job}/{tag}"
+
+
+def _stored(spark: SparkSession, rows: DataFrame, path: str, sort_by: list[str] | None = None) -> DataFrame:
+    """Replace the table at ``path`` with these rows and read it back."""
+    from tickwright.sources import storage
+    storage.replace_table(rows, path, sort_by=sort_by)
+    return storage.read_table(spark, path, rows.schema)
+
+
 # ---------------------------------------------------------------- documents
 
 
@@ -91,9 +111,19 @@ def round_prices_half_even(spark: SparkSession, root: str) -> DataFrame:
     return bars.round_prices(cast_bar_values(spark, root))
 
 
-def extract_quote_bars(spark: SparkSession, root: str) -> DataFrame:
-    """Typed daily bars of every accepted document, one row per payload and date key."""
-    return bars.distinct_bars(QuoteBook(spark, root).bars).select(*bars.EXTRACT_COLUMNS)
+def extract_quote_bars(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Typed daily bars of every accepted document, one row per payload and date key.
+
+    Replaces the stored CSV of the bars and, beside it, the report of rejected
+    documents.
+    """
+    from tickwright.sources import snapshots
+    out = out or job_folder(spark, "extract_quote_bars", root)
+    book = QuoteBook(spark, root)
+    _stored(spark, documents.rejected_documents(book.parsed), f"{out}/rejected")
+    extracted = materialize(bars.distinct_bars(book.bars).select(*bars.EXTRACT_COLUMNS))
+    snapshots.write_bars(extracted, f"{out}/bars")
+    return extracted
 
 
 def calendar_parts_of_bar_dates(spark: SparkSession, root: str) -> DataFrame:
@@ -105,9 +135,10 @@ def calendar_parts_of_bar_dates(spark: SparkSession, root: str) -> DataFrame:
                                                             "day_no")])
 
 
-def latest_bars(spark: SparkSession, root: str) -> DataFrame:
-    """The fact table: one bar per symbol and date from the latest landing."""
-    return QuoteBook(spark, root, reuse=False).fact
+def latest_bars(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The fact table: one bar per symbol and date from the latest landing. Replaces the stored one."""
+    return _stored(spark, QuoteBook(spark, root, reuse=False).fact,
+                   out or job_folder(spark, "latest_bars", root), ["date", "symbol"])
 
 
 def bar_revisions(spark: SparkSession, root: str) -> DataFrame:
@@ -187,9 +218,15 @@ def split_event_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return sp.quarantined_split_events(QuoteBook(spark, root).split_events)
 
 
-def split_history_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """The clean long split table of symbol, split date and ratio."""
-    return QuoteBook(spark, root).splits
+def split_history_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The clean long split table of symbol, split date and ratio.
+
+    Replaces the stored table and, beside it, the quarantine of excluded records.
+    """
+    book = QuoteBook(spark, root)
+    out = out or job_folder(spark, "split_history_refresh", root)
+    _stored(spark, sp.quarantined_split_events(book.split_events), f"{out}/quarantine")
+    return _stored(spark, book.splits, f"{out}/splits")
 
 
 def previous_split_date(spark: SparkSession, root: str) -> DataFrame:
@@ -207,9 +244,10 @@ def unpivot_split_matrix(spark: SparkSession, root: str) -> DataFrame:
     return sp.unpivot_matrix(sp.split_matrix(QuoteBook(spark, root).splits))
 
 
-def split_intervals(spark: SparkSession, root: str) -> DataFrame:
-    """Per symbol, date ranges with the cumulative factor that divides their prices."""
-    return QuoteBook(spark, root, reuse=False).ranges()
+def split_intervals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Per symbol, date ranges with the factor that divides their prices. Replaces the stored table."""
+    return _stored(spark, QuoteBook(spark, root, reuse=False).ranges(),
+                   out or job_folder(spark, "split_intervals", root))
 
 
 def split_intervals_inclusive(spark: SparkSession, root: str) -> DataFrame:
@@ -229,9 +267,10 @@ def earliest_split_interval(spark: SparkSession, root: str) -> DataFrame:
     return sp.earliest_ranges(book.splits, book.first_dates)
 
 
-def split_adjusted_close(spark: SparkSession, root: str) -> DataFrame:
-    """Every fact bar with its split-adjusted close."""
-    return QuoteBook(spark, root).adjusted
+def split_adjusted_close(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every fact bar with its split-adjusted close. Replaces the stored table."""
+    return _stored(spark, QuoteBook(spark, root).adjusted,
+                   out or job_folder(spark, "split_adjusted_close", root), ["date", "symbol"])
 
 
 def adjusted_newest_first(spark: SparkSession, root: str) -> DataFrame:
@@ -312,40 +351,38 @@ def n_month_return(spark: SparkSession, root: str, months: int = -1,
     return spark.table(table)
 
 
+def _trailing_returns(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    book = QuoteBook(spark, root)
+    anchor = F.lit(as_of).cast("date") if as_of else book.as_of()
+    return returns.returns_for_horizons(book.adjusted, anchor)
+
+
 def multi_horizon_returns(spark: SparkSession, root: str, as_of: str | None = None,
-                          tables: dict[int, str] | None = None) -> DataFrame:
+                          tables: dict[int, str] | None = None, out: str | None = None) -> DataFrame:
     """Trailing adjusted returns over the past 1, 3, 6 and 12 months.
 
-    With ``tables`` (horizon to catalog table name) the rows are computed
-    once, checkpointed, and each horizon's (symbol, pct_change) rows replace
-    its named table; the stored rows are returned.
+    Replaces the four stored return tables together, one folder per horizon. With
+    ``tables`` (horizon to catalog table name) their (symbol, pct_change) rows
+    also replace the named tables.
     """
-    book = QuoteBook(spark, root)
-    anchor = F.lit(as_of).cast("date") if as_of else book.as_of()
-    result = returns.returns_for_horizons(book.adjusted, anchor)
-    if not tables:
-        return result
-    result = materialize(result)
-    for months, name in tables.items():
-        (result.where(F.col("months") == months).select("symbol", "pct_change")
+    from tickwright.plans.daily_refresh import store_returns
+    stored = store_returns(_trailing_returns(spark, root, as_of),
+                           out or job_folder(spark, "multi_horizon_returns", root))
+    for months, name in (tables or {}).items():
+        (stored.where(F.col("months") == months).select("symbol", "pct_change")
          .write.mode("overwrite").format("parquet").saveAsTable(name))
-    stored = [spark.table(name).select("symbol", F.lit(months).cast("int").alias("months"),
-                                       "pct_change") for months, name in tables.items()]
-    out = stored[0]
-    for more in stored[1:]:
-        out = out.unionByName(more)
-    return out
+    return stored
 
 
 def top_movers(spark: SparkSession, root: str) -> DataFrame:
     """The ten best trailing returns per horizon."""
-    return returns.top_movers(multi_horizon_returns(spark, root))
+    return returns.top_movers(_trailing_returns(spark, root))
 
 
 def returns_by_sector(spark: SparkSession, root: str) -> DataFrame:
     """Trailing returns summarised by listing sector and horizon."""
     book = QuoteBook(spark, root)
-    r = multi_horizon_returns(spark, root)
+    r = _trailing_returns(spark, root)
     lst = book.landed.listings().select(clean_symbol("symbol").alias("symbol"), "sector")
     pct = F.col("pct_change")
     return (r.join(lst, "symbol")
@@ -425,19 +462,6 @@ def restart_pending_fetches(spark: SparkSession, root: str, day: str | None = No
 # ---------------------------------------------------------------- stored jobs
 
 
-def job_folder(spark: SparkSession, job: str, root: str) -> str:
-    """Stable output folder of ``job`` for the landed folder ``root``.
-
-    It lives under the session's checkpoint folder, so a rerun finds the
-    state of an earlier, possibly stopped, run.
-    """
-    import zlib
-
-    from tickwright.session import work_root
-    tag = f"{zlib.crc32(root.rstrip('/').encode()):08x}"
-    return f"{work_root(spark)}/{job}/{tag}"
-
-
 def dated_snapshot_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write each run's bars as a CSV snapshot under its run date; rows written per run."""
     from tickwright.sources import snapshots
