@@ -22,6 +22,19 @@ def test_articles_of_both_sites(spark):
     assert (got[20], got[21], got[22]) == ("", "", "just text é")
 
 
+def test_containers_around_the_article_are_kept(spark):
+    # Invented layouts that wrap the whole page in a form or in a div named after other parts.
+    inner = "<nav>Home</nav><{0}><h1>Title</h1><p>Text of the article</p><form>Mail us</form></{0}>" \
+            "<div class='widget'>Weather</div><section id='comments'><article>A comment longer than all the rest " \
+            "of this page, which still is no part of it</article></section>"
+    around = ["<form id='aspnetForm'>%s</form>", "<div class='layout no-sidebar'>%s</div>", "<div>%s</div>",
+              "<div class='elementor elementor-widget wrap'>%s</div>", "<form><div class='share wrap'>%s</div></form>"]
+    rows = [(i, f"https://{i}.example/", f"<html><body>{a % inner.format(tag)}</body></html>")
+            for i, (a, tag) in enumerate((a, tag) for a in around for tag in ("article", "main"))]
+    got = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(got) == 10 and {r.text for r in got} == {"Title Text of the article"}
+
+
 def test_wrapper_has_optional_repeated_and_field_parts():
     first = [("a", False, "x"), ("b", False, "y"), ("c", False, "z")]
     second = [("a", False, "x"), ("c+", False, "w")]

@@ -32,6 +32,9 @@ APART_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|"
     r"menu|nav\w*|breadcrumbs?|side-?bar|footer|masthead|comments?|replies|respond|disqus|related|"
     r"recommend\w*|share|sharing|social|newsletter|subscribe|widget)(?:$|[\s_-])", re.I)
+# Containers that stay apart however much text they hold.
+ALWAYS_APART = APART - {"form"}
+COMMENT_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|replies|respond|disqus)(?:$|[\s_-])", re.I)
 ARTICLE = ("article", "main")
 
 _TOKEN = re.compile(
@@ -42,6 +45,28 @@ _HIDDEN = re.compile(r"(?:^|\s)hidden(?:$|[\s=])|display\s*:\s*none", re.I)
 _HEADER_IN_PAGE = ("html", "body", "div")
 
 
+def _settle(blocks: list[tuple]) -> list[tuple[str, str, str]]:
+    """Decide which doubtful containers ('?') stand apart, and write out the paths.
+
+    A form around the page, or a layout named after its sidebar, holds the article.
+    So where no article lies outside such containers, one that holds over half of
+    the text does not stand apart.
+    """
+    sizes: dict[int, int] = {}
+    total, plain = 0, False
+    for steps, _, text in blocks:
+        if any(mark == "!" for mark, _, _ in steps):
+            continue
+        total += len(text)
+        doubtful = [number for mark, _, number in steps if mark]
+        for number in doubtful:
+            sizes[number] = sizes.get(number, 0) + len(text)
+        plain |= not doubtful and any(label.split(".")[0] in ARTICLE for _, label, _ in steps)
+    holds = set() if plain else {number for number, size in sizes.items() if 2 * size > total}
+    return [("/".join("!" * (mark == "!" or mark == "?" and number not in holds) + label
+                      for mark, label, number in steps), element, text) for steps, element, text in blocks]
+
+
 def text_blocks(page: str) -> list[tuple[str, str, str]]:
     """Every block of text as (path of its containers, its element, text), in page order.
 
@@ -49,6 +74,7 @@ def text_blocks(page: str) -> list[tuple[str, str, str]]:
     stand apart from the article begin with '!'. Character references are
     decoded and white space is one space.
     """
+    # Steps of the stack are (mark, label, place in the page).
     blocks, stack, parts = [], [], []
     element, at = "", 0
 
@@ -56,7 +82,7 @@ def text_blocks(page: str) -> list[tuple[str, str, str]]:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            blocks.append(("/".join(stack), element, text))
+            blocks.append((tuple(stack), element, text))
 
     for token in _TOKEN.finditer(page):
         if token.start() > at:
@@ -71,20 +97,22 @@ def text_blocks(page: str) -> list[tuple[str, str, str]]:
             continue
         if token[2]:
             for i in range(len(stack) - 1, -1, -1):
-                if stack[i].lstrip("!").split(".")[0] == name:
+                if stack[i][1].split(".")[0] == name:
                     del stack[i:]
                     break
         else:
             named = " ".join(a or b or c for a, b, c in _NAME.findall(token[4]))
-            apart = (name in APART or bool(_HIDDEN.search(token[4]))
-                     or name not in ("html", "body", *ARTICLE) and bool(APART_NAMES.search(named))
+            in_doubt = name not in ("html", "body", *ARTICLE) and bool(APART_NAMES.search(named))
+            apart = (name in ALWAYS_APART or bool(_HIDDEN.search(token[4]))
+                     or in_doubt and bool(COMMENT_NAMES.search(named))
                      or name == "header" and all(
-                         x.split(".")[0] in _HEADER_IN_PAGE for x in stack))
+                         x.split(".")[0] in _HEADER_IN_PAGE for _, x, _ in stack))
             label = re.sub(r"\d+", "", re.sub(r"[\s/!.]+", ".", f"{name} {named}".strip()))
-            stack.append("!" * apart + label)
+            mark = "!" if apart else "?" if in_doubt or name == "form" else ""
+            stack.append((mark, label, token.start()))
     parts.append(page[at:])
     end_block()
-    return blocks
+    return _settle(blocks)
 
 
 def _fold(tokens: list[str]) -> list[str]:
