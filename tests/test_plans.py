@@ -1,6 +1,7 @@
 """Plan shapes that matter at scale."""
 
 from tickwright import queries as Q
+from tickwright.operators import documents
 from tickwright.operators.returns import returns_for_horizons
 from tickwright.plans.context import QuoteBook
 
@@ -21,6 +22,19 @@ def test_extraction_is_narrow(spark, data_dir):
     assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
 
 
+def test_documents_landed_once_are_not_shuffled(spark, data_dir):
+    for job in (Q.explode_daily_series, Q.cast_bar_values, Q.round_prices_half_even):
+        assert "Exchange hashpartitioning" not in plan(job(spark, f"{data_dir}/sf0.001")), job.__name__
+
+
+def test_many_repeated_landings_are_dropped_too(spark, data_dir, monkeypatch):
+    docs = QuoteBook(spark, f"{data_dir}/odd").docs
+    ids = lambda df: sorted(r[0] for r in df.select("payload_id").collect())
+    few = ids(documents.first_landings(docs))
+    monkeypatch.setattr(documents, "MOST_REPEATED", 0)
+    assert few == ids(documents.first_landings(docs)) == sorted(set(ids(docs))) != ids(docs)
+
+
 def test_scans_read_only_needed_columns(spark, data_dir):
     p = plan(Q.fetch_failure_summary(spark, f"{data_dir}/sf0.001"))
     assert "ReadSchema: struct<symbol:string,run_date:date,attempt_no:int,error:string," \

@@ -51,3 +51,12 @@ def test_four_return_tables_are_replaced_together(spark, data_dir, scratch):
         for m in HORIZONS:
             table = spark.read.schema("symbol string, months int, pct_change double").parquet(f"{scratch}/horizon={m}")
             assert rows(table) == [r for r in want if r[1] == m]
+
+
+def test_snapshots_of_dates_without_bars_go(spark, data_dir, scratch):
+    root = f"{data_dir}/odd"
+    extracted = bars.extract_bars(QuoteBook(spark, root).parsed).limit(3)
+    snapshots.write_dated_snapshots(extracted.selectExpr("* EXCEPT (run_date)", "date'1999-01-01' AS run_date"),
+                                    f"{scratch}/snapshots")
+    got = {str(r.run_date) for r in Q.dated_snapshot_export(spark, root, scratch).collect()}
+    assert got and "1999-01-01" not in got

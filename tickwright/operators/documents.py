@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from tickwright.functions.dates import date_from_text, utc_date
 from tickwright.functions.numbers import integer_numeral, plain_decimal
 from tickwright.functions.symbols import clean_symbol
+from tickwright.session import materialize
 from tickwright.schemas import (
     META_KEY,
     PAYLOAD,
@@ -56,6 +57,26 @@ def _volume_problem(bars: Column) -> Column:
     return ~F.forall(bars, lambda b: integer_numeral(b[VOLUME_KEY]))
 
 
+#: Repeated ids that may be broadcast, some 100 bytes each.
+MOST_REPEATED = 500_000
+
+
+def first_landings(docs: DataFrame) -> DataFrame:
+    """One row of every document that landed more than once, and all other rows.
+
+    ``docs`` is read from Parquet files. Only the id column is read to find the
+    repeated ids and the place of the row to keep, so neither bodies nor bars are
+    shuffled. With more repeated ids than may be broadcast, documents are shuffled.
+    """
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    repeated = materialize(docs.select("payload_id", place.alias("place")).groupBy("payload_id").agg(
+        F.min("place").alias("keep"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    if repeated.count() > MOST_REPEATED:
+        return docs.dropDuplicates(["payload_id"])
+    return (docs.withColumn("place", place).join(F.broadcast(repeated), "payload_id", "left")
+            .where(F.col("keep").isNull() | (F.col("keep") == F.col("place"))).drop("place", "keep"))
+
+
 def spread_for_parse(docs: DataFrame) -> DataFrame:
     """Give the JSON parse at least one task per core.
 

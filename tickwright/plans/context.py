@@ -68,6 +68,11 @@ class QuoteBook:
     def parsed(self) -> DataFrame:
         return documents.parse_documents(documents.spread_for_parse(self.docs))
 
+    @cached_property
+    def parsed_once(self) -> DataFrame:
+        """Parsed documents without repeated landings, for jobs that return rows per document."""
+        return documents.parse_documents(documents.spread_for_parse(documents.first_landings(self.docs)))
+
     @cached_property
     def bars(self) -> DataFrame:
         """Extracted bars, repeated landings not yet removed."""

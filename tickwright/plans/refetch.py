@@ -25,8 +25,8 @@ def resume_fetch_run(spark: SparkSession, landed_root: str, url_template: str, o
                      transport: Callable[[str], tuple] = http_get) -> DataFrame:
     """Fetch the pending symbols of run ``day`` and land their responses under ``out``.
 
-    Landed rows get the run date and a payload id derived from the run and
-    symbol, and are appended to ``<out>/run_date=<day>``. What an earlier resume
+    Landed rows get the run date and a payload id derived from the run,
+    symbol and time of the response, and are appended to ``<out>/run_date=<day>``. What an earlier resume
     landed there counts as landed. Returns all rows of the run in ``out``.
     """
     landed = Landed(spark, landed_root)
@@ -41,7 +41,7 @@ def resume_fetch_run(spark: SparkSession, landed_root: str, url_template: str, o
     fetched = fetch_documents(pending, url_template, in_flight=in_flight, transport=transport)
     salt = zlib.crc32(d.encode())
     rows = fetched.select(
-        F.abs(F.xxhash64(F.lit(salt), "requested_symbol")).alias("payload_id"),
+        F.abs(F.xxhash64(F.lit(salt), "requested_symbol", "fetched_at")).alias("payload_id"),
         "requested_symbol", run_day.alias("run_date"), "fetched_at", "http_status", "body",
         "error")
     rows.write.mode("append").parquet(target)

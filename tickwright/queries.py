@@ -94,16 +94,15 @@ def hot_symbol_share(spark: SparkSession, root: str) -> DataFrame:
 
 def explode_daily_series(spark: SparkSession, root: str) -> DataFrame:
     """One row per payload and date key with the raw text of the five values."""
-    raw = bars.explode_series(QuoteBook(spark, root).parsed)
+    raw = bars.explode_series(QuoteBook(spark, root).parsed_once)
     return raw.select("payload_id", "date_key", "open_text", "high_text", "low_text",
-                      "close_text", "volume_text").dropDuplicates(["payload_id", "date_key"])
+                      "close_text", "volume_text")
 
 
 def cast_bar_values(spark: SparkSession, root: str) -> DataFrame:
     """Typed bar values (no rounding); bad text becomes null."""
-    raw = bars.explode_series(QuoteBook(spark, root).parsed)
-    typed = bars.cast_values(raw.drop("symbol", "last_refreshed", "run_date", "fetched_at"))
-    return typed.dropDuplicates(["payload_id", "date_key"])
+    raw = bars.explode_series(QuoteBook(spark, root).parsed_once)
+    return bars.cast_values(raw.drop("symbol", "last_refreshed", "run_date", "fetched_at"))
 
 
 def round_prices_half_even(spark: SparkSession, root: str) -> DataFrame:
@@ -119,9 +118,9 @@ def extract_quote_bars(spark: SparkSession, root: str, out: str | None = None) -
     """
     from tickwright.sources import snapshots
     out = out or job_folder(spark, "extract_quote_bars", root)
-    book = QuoteBook(spark, root)
-    _stored(spark, documents.rejected_documents(book.parsed), f"{out}/rejected")
-    extracted = materialize(bars.distinct_bars(book.bars).select(*bars.EXTRACT_COLUMNS))
+    parsed = QuoteBook(spark, root).parsed_once
+    _stored(spark, documents.rejected_documents(parsed), f"{out}/rejected")
+    extracted = materialize(bars.extract_bars(parsed).select(*bars.EXTRACT_COLUMNS))
     snapshots.write_bars(extracted, f"{out}/bars")
     return extracted
 
@@ -467,7 +466,7 @@ def dated_snapshot_export(spark: SparkSession, root: str, out: str | None = None
     from tickwright.sources import snapshots
     out = out or job_folder(spark, "dated_snapshot_export", root)
     snapshots.write_dated_snapshots(
-        bars.distinct_bars(QuoteBook(spark, root).bars), f"{out}/snapshots")
+        bars.extract_bars(QuoteBook(spark, root).parsed_once), f"{out}/snapshots", all_runs=True)
     return snapshots.snapshot_row_counts(spark, f"{out}/snapshots")
 
 
@@ -476,7 +475,7 @@ def load_bars_snapshot(spark: SparkSession, root: str, out: str | None = None) -
     from tickwright.sources import snapshots, storage
     out = out or job_folder(spark, "load_bars_snapshot", root)
     snapshots.write_dated_snapshots(
-        bars.distinct_bars(QuoteBook(spark, root).bars), f"{out}/snapshots")
+        bars.extract_bars(QuoteBook(spark, root).parsed_once), f"{out}/snapshots", all_runs=True)
     loaded = snapshots.enforce_symbol_width(
         snapshots.read_dated_snapshots(spark, f"{out}/snapshots"))
     storage.replace_table(loaded, f"{out}/fact")
