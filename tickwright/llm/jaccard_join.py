@@ -475,7 +475,8 @@ def jaccard_join(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
 def drop_similar(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     """Keep one document of each component: that of the least ``doc_id``, whole.
 
-    Documents without words stay, but for repeated rows.
+    Documents without words stay, but for repeated rows. All columns stay, whatever
+    their names.
     """
     first = (jaccard_join(docs, k, percent)
              .groupBy(F.coalesce("component", F.concat_ws("/", "doc_id", "text_key").cast("binary")))
@@ -483,8 +484,9 @@ def drop_similar(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
              .select(F.xxhash64("row.doc_id").alias("_id"), F.col("row.text_key").alias("_text")))
     # Two hashes, never null, stand for a row: the texts are shuffled once for both steps.
     key = ["_id", "_text"]
-    keyed = docs.withColumns({"_id": F.xxhash64("doc_id"), "_text": F.xxhash64("text")})
-    return keyed.dropDuplicates(key).join(first, key, "left_semi").select(*docs.columns)
+    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id").alias("_id"),
+                        F.xxhash64("text").alias("_text"))
+    return keyed.dropDuplicates(key).join(first, key, "left_semi").select("row.*")
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:

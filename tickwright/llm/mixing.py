@@ -64,6 +64,11 @@ def _due(share: Column, tilt: Column) -> Column:
     return 2 * share / (lead + F.sqrt(F.greatest(lead * lead - 4 * tilt * share, F.lit(0.0))))
 
 
+def _row_hash(docs: DataFrame) -> Column:
+    """A hash of all columns of a row, whatever their names."""
+    return F.xxhash64(*["`" + c.replace("`", "``") + "`" for c in sorted(docs.columns)]).alias("row_hash")
+
+
 def plan_mix(docs: DataFrame) -> DataFrame:
     """How often the mix takes each document, and when.
 
@@ -76,7 +81,7 @@ def plan_mix(docs: DataFrame) -> DataFrame:
     without words are never taken. Null is a source of its own.
     """
     sized = materialize(docs.select(
-        "doc_id", "source", F.xxhash64(*sorted(docs.columns)).alias("row_hash"),
+        "doc_id", "source", _row_hash(docs),
         F.size(words_of(F.coalesce("text", F.lit("")))).cast("long").alias("size")))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
     sizes = materialize(sources)
@@ -95,15 +100,19 @@ def plan_mix(docs: DataFrame) -> DataFrame:
 
 
 def training_order(docs: DataFrame) -> DataFrame:
-    """The documents that the mix takes, as often as it does, sorted by their moment."""
+    """The documents that the mix takes, as often as it does, sorted by their moment.
+
+    Has the columns of ``docs``, whatever their names. Each copy of a document or of
+    a repeated row stands at its own moment. Written as a table, the rows keep this
+    order over its files (see ``stored_order``).
+    """
     # Two hashes, never null, name a row: the texts are shuffled once for both steps below.
     key = ["row_hash", "id_hash"]
     plan = (plan_mix(docs).where("copies > 0").withColumn("id_hash", F.xxhash64("doc_id"))
-            .groupBy(key).agg(F.flatten(F.collect_list("due")).alias("_due")))
-    once = docs.withColumns({"row_hash": F.xxhash64(*sorted(docs.columns)),
-                             "id_hash": F.xxhash64("doc_id")}).dropDuplicates(key)
-    return (once.join(plan, key).select(*docs.columns, F.explode("_due").alias("_due"))
-            .orderBy("_due", "doc_id").drop("_due"))
+            .groupBy(key).agg(F.flatten(F.collect_list("due")).alias("due")))
+    once = docs.select(F.struct("*").alias("row"), _row_hash(docs), F.xxhash64("doc_id").alias("id_hash")).dropDuplicates(key)
+    return (once.join(plan, key).select("row", F.explode("due").alias("due"))
+            .orderBy("due", "row.doc_id").select("row.*"))
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -159,13 +159,17 @@ def judge(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def drop_rejected(docs: DataFrame) -> DataFrame:
-    """The documents that are kept, with all their columns."""
+    """The documents that are kept, with all their columns, whatever their names.
+
+    Repeated rows stay or go together.
+    """
     # Two hashes, never null, stand for a row, so that no text is stored on the way.
-    key = ["_id", "_content"]
-    keyed = docs.withColumns({"_id": F.xxhash64("doc_id"), "_content": F.xxhash64(
-        "text", F.isnull("lang"), "lang", F.isnull("source"), "source")})
-    rejected = materialize(judge(keyed, tuple(key)).where("not kept").select(*key).distinct())
-    return keyed.join(rejected, key, "left_anti").select(*docs.columns)
+    key = [F.xxhash64("doc_id").alias("_id"), F.xxhash64(
+        "text", F.isnull("lang"), "lang", F.isnull("source"), "source").alias("_content")]
+    names = ["_id", "_content"]
+    rejected = materialize(judge(docs.select("doc_id", "text", "lang", "source", *key), tuple(names))
+                           .where("not kept").select(*names).distinct())
+    return docs.select(F.struct("*").alias("row"), *key).join(rejected, names, "left_anti").select("row.*")
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:

@@ -2,11 +2,34 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from tickwright.session import materialize
+
 ROWS_PER_LOT = 50_000
 
 
+def stored_order(rows: DataFrame, name: str) -> DataFrame:
+    """Pack each row into ``row`` and add ``name``: its place in the stored table, from -2^63 to 2^63.
+
+    Places are evenly spread and follow the order in which a sorted table was
+    written. ``rows`` is read from Parquet; anything else is written first.
+    """
+    try:
+        placed = rows.select(F.struct("*").alias("row"), "_metadata.file_name", "_metadata.row_index")
+    except AnalysisException:
+        return stored_order(materialize(rows), name)
+    # One row for each file of the table.
+    files = placed.groupBy("file_name").agg(F.count("*").alias("n"))
+    before = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+    starts = files.select(F.col("file_name").alias("of"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"),
+                          F.sum("n").over(Window.partitionBy()).alias("all"))
+    share = (F.col("start") + F.col("row_index")) / F.col("all")
+    return placed.join(F.broadcast(starts), F.col("file_name") == F.col("of")).select(
+        "row", ((share - 0.5) * float(1 << 63) * 2).cast("long").alias(name))
+
+
 def running_sum(rows: DataFrame, group: str, order: str, value: Column, name: str,
                 total_rows: int) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the rows before this one in its group.

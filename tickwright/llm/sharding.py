@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickwright.llm.quality_rules import bound
-from tickwright.llm.running import running_sum
+from tickwright.llm.running import running_sum, stored_order
 from tickwright.session import materialize
 from tickwright.sources.tables import read_table
 
@@ -62,18 +62,29 @@ def _settle(items: DataFrame, shards: int, most: int) -> DataFrame:
         F.col("x.item").alias("item"), F.col("x.s").alias("shard"))
 
 
-def ring_shards(docs: DataFrame, shards: int = 40, keep: tuple[str, ...] = ()) -> DataFrame:
+RESULTS = ("size", "text_crc32", "shard", "slot")
+
+
+def ring_shards(docs: DataFrame, shards: int = 40, keep: tuple[str, ...] = (),
+                in_order: bool = False) -> DataFrame:
     """Place every row in one of ``shards`` shards of near equal bytes.
 
     Returns ``doc_id``, the columns in ``keep``, ``size`` (UTF-8 bytes of the
     text plus 16), ``text_crc32``, ``shard`` and ``slot``, which numbers the rows
-    of a shard from 0 without gaps. Equal texts share a shard, unless they are
+    of a shard from 0 without gaps, ``in_order`` of the stored table or else by a
+    hash. A kept column named like a result gets ``_before`` added. Equal texts share a shard, unless they are
     more than one shard can hold; then they are dealt out by ``doc_id``. A null
     text has no bytes. Repeated rows stay, each with a slot of its own.
     """
-    text = F.coalesce("text", F.lit(""))
-    sized = docs.select(
-        "doc_id", *keep, (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"),
+    if in_order:
+        placed = stored_order(docs, "order")
+    else:
+        placed = docs.select(F.struct("*").alias("row"), F.xxhash64(
+            "doc_id", F.xxhash64(F.coalesce("text", F.lit("")))).alias("order"))
+    text = F.coalesce("row.text", F.lit(""))
+    kept = [F.struct(*[F.col("row")[c].alias(c + "_before" * (c in RESULTS)) for c in keep]).alias("kept")] if keep else []
+    sized = placed.select(
+        "row.doc_id", *kept, "order", (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("content"))
     if not keep:
         sized = materialize(sized)
@@ -92,9 +103,9 @@ def ring_shards(docs: DataFrame, shards: int = 40, keep: tuple[str, ...] = ()) -
              .groupBy(item.alias("item")).agg(F.sum("size").alias("load")))
     settled = materialize(_settle(items, shards, int(mean * (1 + SLACK)) + 1))
     placed = (sized.join(large, "content", "left").withColumn("item", item).join(settled, "item")
-              .withColumn("order", F.xxhash64("doc_id", "content"))
               .drop("item", "pieces", "content"))
-    return running_sum(placed, "shard", "order", F.lit(1).cast("long"), "slot", rows).drop("order")
+    return running_sum(placed, "shard", "order", F.lit(1).cast("long"), "slot", rows).select(
+        "doc_id", *(["kept.*"] if keep else []), *RESULTS)
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
