@@ -37,8 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def deal_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document its shard and slot."""
-    return ring_shards(docs, keep=tuple(c for c in docs.columns if c != "doc_id"))
+    """Give every document its shard, and a slot that follows the training order."""
+    return ring_shards(docs, keep=tuple(c for c in docs.columns if c != "doc_id"), in_order=True)
 
 
 STAGES = [
