@@ -314,6 +314,12 @@ def symbol_risk_profile(spark: SparkSession, root: str) -> DataFrame:
     return signals.risk_profile(materialize(QuoteBook(spark, root).adjusted))
 
 
+def sector_indexes(spark: SparkSession, root: str) -> DataFrame:
+    """Daily price index of every listing sector and of the whole market."""
+    book = QuoteBook(spark, root)
+    return signals.sector_indexes(book.adjusted, universe.companies(book.landed.listings()))
+
+
 def price_forecast(spark: SparkSession, root: str, cut: str | None = None) -> DataFrame:
     """Forecasts of the adjusted close after ``cut``, by default over the last 12 months."""
     adjusted = materialize(QuoteBook(spark, root).adjusted)
@@ -458,6 +464,23 @@ def restart_pending_fetches(spark: SparkSession, root: str, day: str | None = No
     return universe.pending_fetches(book.landed.listings(), summaries, log, d)
 
 
+def symbol_outages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Series of runs without a usable document of a symbol, each notified once.
+
+    Notices are appended to ``<out>/notices``. An outage is known by its symbol and
+    first run, so neither a rerun nor a longer outage repeats its notice.
+    """
+    from tickwright.sources import storage
+    out = out or job_folder(spark, "symbol_outages", root)
+    book = QuoteBook(spark, root)
+    found = materialize(universe.outages(book.landed.fetch_log(), book.parsed))
+    sent = storage.read_table(spark, f"{out}/notices", found.schema).select("symbol", "first_run")
+    news = materialize(found.join(sent, ["symbol", "first_run"], "left_anti").select(*found.columns))
+    if not news.isEmpty():
+        storage.append_rows(news, f"{out}/notices")
+    return found
+
+
 # ---------------------------------------------------------------- stored jobs
 
 
