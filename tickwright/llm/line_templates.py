@@ -4,13 +4,14 @@ Lines go down a tree of fixed depth: by their number of words, then by their
 leading words, where words with a digit count as a variable field. A leaf may
 hold many templates. How many lines of the leaf have a word at its place tells
 fixed words from variable ones: a line's template consists of its best supported
-words, as many as it must share with others. Lines of one template are dropped
-if enough different texts have them: two for a long line, more for a short one.
+words, as many as it must share with others. A template recurs if enough
+different texts have it, the fewer the more fixed words it has. One text keeps
+its lines, so that nothing which texts share is lost.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickwright.llm.quality_rules import bound, words_of
 from tickwright.session import materialize
@@ -19,33 +20,31 @@ from tickwright.sources.tables import read_table
 # Leading words that choose the branch; share of the places after them that must be fixed.
 LEADING = 3
 FIT = 0.6
-# Different texts that must share a template, and how many words make a line long.
-LEAST_TEXTS = 8
-LEAST_TEXTS_LONG = 2
-LONG = 15
+# A template recurs when its fixed words times its different texts reach this, two texts at least.
+EVIDENCE = 30
 # Share of a line's places that must hold fixed words, so that rows of figures stay.
 WORDED = 0.33
-# The code of any word with a digit.
-NUMBER = 0
+# A word with a digit, and what stands for it.
+FIGURE = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
+NUMBER = "0"
 
 
-def _codes(words: Column) -> Column:
-    return F.transform(words, lambda w: F.when(w.rlike("[0-9]"), NUMBER).otherwise(F.xxhash64(w)))
+def _lines(docs: DataFrame, codes: bool = False) -> DataFrame:
+    """Lines with words: hash of the text, number and leaf, and a hash of each word if ``codes``."""
+    def parts(words, i):
+        leaf = F.when(F.size(words) > 0, F.xxhash64(F.size(words), F.slice(words, 1, LEADING)))
+        hashed = [F.transform(words, lambda w: F.hash(w)).alias("codes")] if codes else []
+        return F.struct(i.alias("line"), leaf.alias("leaf"), *hashed)
 
-
-def _lines(docs: DataFrame) -> DataFrame:
-    """The distinct texts' lines that have words: hash of the text, number, leaf and words."""
-    split = F.transform(F.split("text", "\n"), lambda line, i: bound(
-        words_of(line), lambda w: F.struct(
-            i.alias("line"), F.when(F.size(w) > 0, F.xxhash64(
-                F.size(w), _codes(F.slice(w, 1, LEADING)))).alias("leaf"), w.alias("words"))))
+    split = F.transform(F.split(F.regexp_replace("text", FIGURE, NUMBER), "\n"),
+                        lambda line, i: bound(words_of(line), lambda w: parts(w, i)))
     return docs.where("text is not null").select(
         F.xxhash64("text").alias("text_key"), F.explode(split).alias("l")).select(
         "text_key", "l.*").where("leaf is not null")
 
 
 def line_templates(lines: DataFrame) -> DataFrame:
-    """Template of each kind of line: ``shape`` (hash of its codes), ``template`` and ``least_texts``.
+    """Template of each kind of line: ``shape`` (hash of its codes), ``template`` and its number of ``fixed`` words.
 
     Lines with too few fixed words have no template.
     """
@@ -63,18 +62,18 @@ def line_templates(lines: DataFrame) -> DataFrame:
             .join(support, ["leaf", "place", "code"])
             .groupBy("leaf", "shape").agg(F.collect_list(F.struct("place", "code", "n")).alias("words"))
             .select("leaf", "shape", size.alias("size"), fixed.alias("fixed"))
-            .where(F.size(F.filter("fixed", lambda w: w["code"] != NUMBER)) >= WORDED * F.col("size"))
-            .select("shape", F.xxhash64("leaf", "fixed").alias("template"),
-                    F.when(F.col("size") >= LONG, LEAST_TEXTS_LONG).otherwise(LEAST_TEXTS)
-                    .alias("least_texts")))
+            .select("shape", "size", F.xxhash64("leaf", "fixed").alias("template"), F.size(F.filter(
+                "fixed", lambda w: w["code"] != F.hash(F.lit(NUMBER)))).alias("fixed"))
+            .where(F.col("fixed") >= WORDED * F.col("size")).drop("size"))
 
 
 def drop_template_lines(docs: DataFrame) -> DataFrame:
     """Documents without the lines that follow a recurring template.
 
-    A template recurs when at least ``LEAST_TEXTS`` different texts have lines of
-    it, or ``LEAST_TEXTS_LONG`` if these have ``LONG`` words or more; copies of a
-    text count once. Returns one row for each input row: ``doc_id``, ``n_lines``,
+    A template recurs when its number of fixed words times the number of different
+    texts with it is at least ``EVIDENCE``, and two texts have it; copies of a text
+    count once. The text with the smallest hash keeps its lines, and so do its
+    copies. Returns one row for each input row: ``doc_id``, ``n_lines``,
     ``n_dropped`` and ``text`` (the other lines, in order). Lines without words
     and rows of figures stay. A null text stays null and has no lines. Other
     columns are not read.
@@ -82,18 +81,20 @@ def drop_template_lines(docs: DataFrame) -> DataFrame:
     # Only leaves that different texts reach can hold a recurring template.
     reached = materialize(_lines(docs).groupBy("leaf").agg(
         F.min("text_key").alias("a"), F.max("text_key").alias("b")).where("a < b").select("leaf"))
-    lines = materialize(_lines(docs).join(reached, "leaf", "left_semi")
-                        .select("text_key", "line", "leaf", _codes(F.col("words")).alias("codes"))
+    lines = materialize(_lines(docs, codes=True).join(reached, "leaf", "left_semi")
                         .dropDuplicates(["text_key", "line"]))
     following = materialize(
         lines.select("text_key", "line", F.xxhash64("codes").alias("shape"))
-        .join(line_templates(lines), "shape").select("template", "least_texts", "text_key", "line"))
-    enough = (following.select("template", "least_texts", "text_key").distinct()
-              .groupBy("template", "least_texts").agg(F.count("*").alias("texts"))
-              .where("texts >= least_texts").select("template"))
-    dropped = materialize(following.join(enough, "template", "left_semi").groupBy("text_key").agg(
-        F.collect_set("line").alias("dropped")))
+        .join(line_templates(lines), "shape").select("template", "fixed", "text_key", "line"))
+    recurring = (following.select("template", "fixed", "text_key").distinct()
+                 .groupBy("template", "fixed").agg(F.count("*").alias("texts"), F.min("text_key").alias("keeper"))
+                 .where((F.col("texts") > 1) & (F.col("texts") * F.col("fixed") >= EVIDENCE))
+                 .select("template", "keeper"))
+    dropped = materialize(following.join(recurring, "template").where("text_key != keeper")
+                          .groupBy("text_key").agg(F.collect_set("line").alias("dropped")))
     split = F.split("text", "\n")
+    others = bound(split, lambda lines: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped"), lambda i: F.get(lines, i)), "\n"))
     return (docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
             .join(dropped, "text_key", "left")
             .select("doc_id",
@@ -101,10 +102,9 @@ def drop_template_lines(docs: DataFrame) -> DataFrame:
                     .cast("long").alias("n_lines"),
                     F.when(F.col("dropped").isNull(), 0).otherwise(F.size("dropped"))
                     .cast("long").alias("n_dropped"),
-                    F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(F.filter(
-                        split, lambda _, i: ~F.array_contains("dropped", i)), "\n")).alias("text")))
+                    F.when(F.col("dropped").isNull(), F.col("text")).otherwise(others).alias("text")))
 
 
 def texts_without_templates(spark: SparkSession, root: str) -> DataFrame:
-    """Every document without lines that recur across documents."""
+    """Every document without lines that recur from other documents."""
     return drop_template_lines(read_table(spark, root, "documents"))
