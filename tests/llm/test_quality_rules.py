@@ -1,7 +1,9 @@
 import random
 import re
 
-from tickwright.llm.quality_rules import drop_rejected, judge
+import pytest
+
+from tickwright.llm.quality_rules import drop_rejected, judge, measures, thresholds
 
 
 def counts(text):
@@ -40,6 +42,32 @@ def test_thresholds_follow_the_source(documents):
     assert all(kept.values())
 
 
+def symbols(rate):
+    """Made-up text of 100 words with so many symbols."""
+    return " ".join(f"word{i}" + "$" * (i < rate) for i in range(100))
+
+
+def test_limits_equal_exact_quartiles(documents):
+    """A source alone in its language is judged by its own quartiles, whatever its size."""
+    for n in (40, 400):
+        rates = [i % 40 for i in range(n)]
+        limit, = thresholds(measures(documents([(i, symbols(r)) for i, r in enumerate(rates)]))).collect()
+        low, high = sorted(rates)[n // 4 - 1] / 100, sorted(rates)[3 * n // 4 - 1] / 100
+        assert limit.symbol_rate == pytest.approx(high + 4 * (high - low), rel=0.05)
+
+
+def test_limits_follow_the_size_of_a_source_smoothly(documents):
+    """Made-up sources of rising size whose habit differs from that of their language."""
+    rows = [(i, symbols(0), "en", "web") for i in range(2000)]
+    sizes = [5, 150, 199, 200, 250, 400]
+    for n in sizes:
+        rows += [(10_000 * n + i, symbols(20 + i % 20), "en", f"code{n}") for i in range(n)]
+    limit = {r.source: r.symbol_rate for r in thresholds(measures(documents(rows))).collect()}
+    found = [limit[f"code{n}"] for n in sizes]
+    assert limit["web"] < 0.2 < found[-1]
+    assert found[2] == pytest.approx(found[3], rel=0.05)
+
+
 def test_empty_table(documents):
     assert judge(documents([(1, "a")]).where("false")).count() == 0
 

@@ -20,8 +20,8 @@ REPEAT_SPAN = 5
 
 # Relative width of a bin, and the value below which all is one bin.
 BIN_WIDTH, LEAST_VALUE = 1.02, 1e-3
-# Groups of fewer documents than this take the sketch of their language.
-LEAST_GROUP = 200
+# The language counts in each source's sketch like so many documents, dealt over so many points.
+LANGUAGE_WEIGHT, POINTS = 100, 20
 # A value may exceed the upper quartile by so many times the spread between
 # the quartiles; the spread counts as at least the given value.
 REACH = 4.0
@@ -99,17 +99,31 @@ RATES = {
 }
 
 
-def _quartiles(bins: DataFrame, by: list[str]) -> DataFrame:
-    """Quartiles of each rate from the summed bins of its group."""
-    so_far = Window.partitionBy(*by, "rate").orderBy("bin")
-    ranked = (bins.groupBy(*by, "rate", "bin").agg(F.sum("n").alias("n"))
-              .withColumn("upto", F.sum("n").over(so_far))
-              .withColumn("total", F.sum("n").over(Window.partitionBy(*by, "rate"))))
-    value = F.when(F.col("bin") > 0, F.pow(F.lit(BIN_WIDTH), F.col("bin") - 0.5) * LEAST_VALUE) \
-        .otherwise(0.0)
-    at = lambda q: F.min(F.when(F.col("upto") >= q * F.col("total"), value))
-    return ranked.groupBy(*by, "rate").agg(
-        at(0.25).alias("low"), at(0.75).alias("high"), F.max("total").alias("total"))
+def _ranked(bins: DataFrame, by: list[str]) -> DataFrame:
+    """Summed bins of each group and rate, with the count up to each bin and in all."""
+    group = Window.partitionBy(*by, "rate")
+    return (bins.groupBy(*by, "rate", "bin").agg(F.sum("n").alias("n"))
+            .withColumn("upto", F.sum("n").over(group.orderBy("bin")))
+            .withColumn("total", F.sum("n").over(group)))
+
+
+def _with_language(bins: DataFrame) -> DataFrame:
+    """Each source's bins and, with a fixed weight, those of its language.
+
+    A language is reduced to ``POINTS`` evenly spaced quantiles, so that many
+    sources stay cheap. A large source outweighs its language, a small one follows
+    it, and nothing changes suddenly in between.
+    """
+    point = lambda upto: F.floor(POINTS * upto / F.col("total") + 0.5)
+    language = (_ranked(bins, ["lang"])
+                .select(F.col("lang").alias("of_lang"), F.col("rate").alias("of_rate"), "bin",
+                        ((point(F.col("upto")) - point(F.col("upto") - F.col("n")))
+                         * (LANGUAGE_WEIGHT / POINTS)).alias("n")).where("n > 0"))
+    sources = bins.select("lang", "source", "rate").distinct()
+    shared = sources.join(language, F.col("lang").eqNullSafe(F.col("of_lang"))
+                          & (F.col("rate") == F.col("of_rate")))
+    own = bins.withColumn("n", F.col("n").cast("double"))
+    return own.unionByName(shared.select(*own.columns))
 
 
 def thresholds(measured: DataFrame) -> DataFrame:
@@ -122,18 +136,14 @@ def thresholds(measured: DataFrame) -> DataFrame:
             F.log(F.col("r.v") / LEAST_VALUE) / F.log(F.lit(BIN_WIDTH)))).otherwise(0)
             .cast("int").alias("bin"))
         .groupBy("lang", "source", "rate", "bin").agg(F.count("*").alias("n")))
-    own = _quartiles(bins, ["lang", "source"])
-    wide = _quartiles(bins, ["lang"]).select(
-        F.col("lang").alias("of_lang"), F.col("rate").alias("of_rate"),
-        F.col("low").alias("wide_low"), F.col("high").alias("wide_high"))
-    enough = F.col("total") >= LEAST_GROUP
-    low = F.when(enough, F.col("low")).otherwise(F.col("wide_low"))
-    high = F.when(enough, F.col("high")).otherwise(F.col("wide_high"))
-    spread = F.greatest(high - low, F.create_map(
+    value = F.when(F.col("bin") > 0, F.pow(F.lit(BIN_WIDTH), F.col("bin") - 0.5) * LEAST_VALUE) \
+        .otherwise(0.0)
+    at = lambda q: F.min(F.when(F.col("upto") >= q * F.col("total"), value))
+    spread = F.greatest(F.col("high") - F.col("low"), F.create_map(
         *(F.lit(x) for item in LEAST_SPREAD.items() for x in item))[F.col("rate")])
-    return (own.join(wide, F.col("lang").eqNullSafe(F.col("of_lang"))
-                     & (F.col("rate") == F.col("of_rate")))
-            .select("lang", "source", "rate", (high + REACH * spread).alias("most"))
+    return (_ranked(_with_language(bins), ["lang", "source"]).groupBy("lang", "source", "rate")
+            .agg(at(0.25).alias("low"), at(0.75).alias("high"))
+            .select("lang", "source", "rate", (F.col("high") + REACH * spread).alias("most"))
             .groupBy("lang", "source").pivot("rate", list(RATES)).agg(F.first("most")))
 
 
