@@ -11,7 +11,7 @@ its lines, so that nothing which texts share is lost.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tickwright.llm.quality_rules import bound, words_of
 from tickwright.session import materialize
@@ -24,23 +24,29 @@ FIT = 0.6
 EVIDENCE = 30
 # Share of a line's places that must hold fixed words, so that rows of figures stay.
 WORDED = 0.33
-# A word with a digit, and what stands for it.
-FIGURE = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
+# A word from its first digit on, and what takes its place: words with a digit then end in it.
+FIGURE = r"[0-9][^\x20\x09-\x0D]*+"
 NUMBER = "0"
 
 
+def _code(word: Column) -> Column:
+    return F.hash(F.when(word.endswith(NUMBER), NUMBER).otherwise(word))
+
+
 def _lines(docs: DataFrame, codes: bool = False) -> DataFrame:
     """Lines with words: hash of the text, number and leaf, and a hash of each word if ``codes``."""
     def parts(words, i):
-        leaf = F.when(F.size(words) > 0, F.xxhash64(F.size(words), F.slice(words, 1, LEADING)))
-        hashed = [F.transform(words, lambda w: F.hash(w)).alias("codes")] if codes else []
+        leaf = F.when(F.size(words) > 0, F.xxhash64(
+            F.size(words), F.transform(F.slice(words, 1, LEADING), _code)))
+        hashed = [F.transform(words, _code).alias("codes")] if codes else []
         return F.struct(i.alias("line"), leaf.alias("leaf"), *hashed)
 
     split = F.transform(F.split(F.regexp_replace("text", FIGURE, NUMBER), "\n"),
                         lambda line, i: bound(words_of(line), lambda w: parts(w, i)))
-    return docs.where("text is not null").select(
-        F.xxhash64("text").alias("text_key"), F.explode(split).alias("l")).select(
-        "text_key", "l.*").where("leaf is not null")
+    # The text is hashed before its lines are dealt out, or each line would hash it again.
+    return (docs.where("text is not null").select(F.xxhash64("text").alias("text_key"), split.alias("lines"))
+            .select("text_key", F.explode("lines").alias("l")).select("text_key", "l.*")
+            .where("leaf is not null"))
 
 
 def line_templates(lines: DataFrame) -> DataFrame:
@@ -49,8 +55,9 @@ def line_templates(lines: DataFrame) -> DataFrame:
     Lines with too few fixed words have no template.
     """
     support = (lines.select("leaf", F.posexplode("codes").alias("place", "code"))
-               .groupBy("leaf", "place", "code").agg(F.count("*").alias("n")))
-    size = F.size("words")
+               .groupBy("leaf", "place", "code").agg(F.count("*").alias("n"))
+               .where("n > 1"))  # a template with a word of one line can't recur
+    size = F.col("size")
     # Leading words have the most support in their leaf, so they are always among the first.
     shared = (F.least(size, F.lit(LEADING))
               + F.ceil(FIT * F.greatest(size - LEADING, F.lit(0)))).cast("int")
@@ -58,10 +65,11 @@ def line_templates(lines: DataFrame) -> DataFrame:
     fixed = bound(least, lambda n: F.array_sort(F.transform(
         F.filter("words", lambda w: w["n"] >= n), lambda w: F.struct(w["place"], w["code"]))))
     return (lines.select("leaf", "codes").distinct()
-            .select("leaf", F.xxhash64("codes").alias("shape"), F.posexplode("codes").alias("place", "code"))
+            .select("leaf", F.xxhash64("codes").alias("shape"), F.size("codes").alias("size"),
+                    F.posexplode("codes").alias("place", "code"))
             .join(support, ["leaf", "place", "code"])
-            .groupBy("leaf", "shape").agg(F.collect_list(F.struct("place", "code", "n")).alias("words"))
-            .select("leaf", "shape", size.alias("size"), fixed.alias("fixed"))
+            .groupBy("leaf", "shape", "size").agg(F.collect_list(F.struct("place", "code", "n")).alias("words"))
+            .select("leaf", "shape", "size", fixed.alias("fixed"))
             .select("shape", "size", F.xxhash64("leaf", "fixed").alias("template"), F.size(F.filter(
                 "fixed", lambda w: w["code"] != F.hash(F.lit(NUMBER)))).alias("fixed"))
             .where(F.col("fixed") >= WORDED * F.col("size")).drop("size"))
