@@ -44,8 +44,9 @@ def _lines(docs: DataFrame, codes: bool = False) -> DataFrame:
     split = F.transform(F.split(F.regexp_replace("text", FIGURE, NUMBER), "\n"),
                         lambda line, i: bound(words_of(line), lambda w: parts(w, i)))
     # The text is hashed before its lines are dealt out, or each line would hash it again.
-    return (docs.where("text is not null").select(F.xxhash64("text").alias("text_key"), split.alias("lines"))
-            .select("text_key", F.explode("lines").alias("l")).select("text_key", "l.*")
+    # The split is not a column of its own: Spark would filter on it and compute it twice more.
+    return (docs.where("text is not null").select(F.xxhash64("text").alias("text_key"), "text")
+            .select("text_key", F.explode(split).alias("l")).select("text_key", "l.*")
             .where("leaf is not null"))
 
 
