@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.dates import base_date, calendar_parts
 from tickwright.functions.symbols import clean_symbol
-from tickwright.operators import (adjust, bars, documents, forecast, history, quality, returns,
-                                  rollups, signals, sketches)
+from tickwright.operators import (adjust, bars, documents, forecast, history, momentum, quality,
+                                  returns, rollups, signals, sketches)
 from tickwright.operators import splits as sp
 from tickwright.operators import universe
 from tickwright.plans.context import QuoteBook
@@ -416,6 +416,11 @@ def trailing_returns_history(spark: SparkSession, root: str) -> DataFrame:
     return returns.trailing_history(QuoteBook(spark, root).adjusted)
 
 
+def momentum_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the best performers of each month end did better than all symbols a month later."""
+    return momentum.momentum_backtest(materialize(QuoteBook(spark, root).adjusted))
+
+
 def point_in_time_returns(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
     """The trailing returns a past run would have published, from what it knew then."""
     landed = QuoteBook(spark, root).landed
@@ -505,6 +510,14 @@ def load_bars_snapshot(spark: SparkSession, root: str, out: str | None = None) -
     return storage.read_table(spark, f"{out}/fact")
 
 
+def archive_superseded_docs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store documents that still supply bars apart from all others; counts and bytes per run."""
+    from tickwright.plans.archive import archive_superseded
+    book = QuoteBook(spark, root, reuse=False)
+    return archive_superseded(book.docs, book.fact_full,
+                              out or job_folder(spark, "archive_superseded_docs", root))
+
+
 def daily_refresh(spark: SparkSession, root: str, as_of: str | None = None,
                   out: str | None = None) -> DataFrame:
     """Run the daily job and return its stored trailing returns."""
