@@ -11,7 +11,7 @@ its lines, so that nothing which texts share is lost.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickwright.llm.quality_rules import bound, words_of
 from tickwright.session import materialize
@@ -24,56 +24,51 @@ FIT = 0.6
 EVIDENCE = 30
 # Share of a line's places that must hold fixed words, so that rows of figures stay.
 WORDED = 0.33
-# A word from its first digit on, and what takes its place: words with a digit then end in it.
-FIGURE = r"[0-9][^\x20\x09-\x0D]*+"
+# A word with a digit, and what takes its place. Words are looked at from their start only.
+FIGURE = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
 NUMBER = "0"
 
 
-def _code(word: Column) -> Column:
-    return F.hash(F.when(word.endswith(NUMBER), NUMBER).otherwise(word))
-
-
-def _lines(docs: DataFrame, codes: bool = False) -> DataFrame:
-    """Lines with words: hash of the text, number and leaf, and a hash of each word if ``codes``."""
-    def parts(words, i):
-        leaf = F.when(F.size(words) > 0, F.xxhash64(
-            F.size(words), F.transform(F.slice(words, 1, LEADING), _code)))
-        hashed = [F.transform(words, _code).alias("codes")] if codes else []
-        return F.struct(i.alias("line"), leaf.alias("leaf"), *hashed)
-
-    split = F.transform(F.split(F.regexp_replace("text", FIGURE, NUMBER), "\n"),
-                        lambda line, i: bound(words_of(line), lambda w: parts(w, i)))
-    # The text is hashed before its lines are dealt out, or each line would hash it again.
-    # The split is not a column of its own: Spark would filter on it and compute it twice more.
-    return (docs.where("text is not null").select(F.xxhash64("text").alias("text_key"), "text")
-            .select("text_key", F.explode(split).alias("l")).select("text_key", "l.*")
-            .where("leaf is not null"))
+def _lines(docs: DataFrame) -> DataFrame:
+    """Every line: hash of its text, number, ``masked`` line, and its words' number, leaf and ``shape``."""
+    words = words_of(F.col("masked"))
+    return (docs.where("text is not null")
+            .select(F.xxhash64("text").alias("text_key"), F.posexplode(
+                F.split(F.regexp_replace("text", FIGURE, NUMBER), "\n")).alias("line", "masked"))
+            .select("text_key", "line", "masked", F.size(words).alias("size"),
+                    F.xxhash64(F.size(words), F.slice(words, 1, LEADING)).alias("leaf"),
+                    F.xxhash64(words).alias("shape")))
 
 
 def line_templates(lines: DataFrame) -> DataFrame:
-    """Template of each kind of line: ``shape`` (hash of its codes), ``template`` and its number of ``fixed`` words.
+    """Template of each ``shape`` of line: ``template`` and its number of ``fixed`` words.
 
-    Lines with too few fixed words have no template.
+    Lines with too few fixed words have no template. In a leaf that is ``uniform``, all
+    lines have one shape, which is their template.
     """
-    support = (lines.select("leaf", F.posexplode("codes").alias("place", "code"))
-               .groupBy("leaf", "place", "code").agg(F.count("*").alias("n"))
-               .where("n > 1"))  # a template with a word of one line can't recur
-    size = F.col("size")
+    words = words_of(F.col("masked"))
+    shapes = materialize(lines.groupBy("leaf", "shape", "size", "uniform")
+                         .agg(F.count("*").alias("n"), F.first("masked").alias("masked")))
+    uniform = shapes.where("uniform").select(
+        "shape", "size", F.col("shape").alias("template"), F.size(F.array_remove(words, NUMBER)).alias("fixed"))
+    # A word at its place in a leaf is one number, below zero for figures.
+    place = F.shiftrightunsigned(F.xxhash64("leaf", "place", "word"), 1)
+    placed = (shapes.where("not uniform").select("leaf", "shape", "size", "n", F.posexplode(words).alias("place", "word"))
+              .select("shape", "size", "n", F.when(F.col("word") == NUMBER, -place).otherwise(place).alias("word")))
+    support = (placed.groupBy("word").agg(F.sum("n").alias("lines"))
+               .where("lines > 1"))  # a template with a word of one line can't recur
     # Leading words have the most support in their leaf, so they are always among the first.
-    shared = (F.least(size, F.lit(LEADING))
-              + F.ceil(FIT * F.greatest(size - LEADING, F.lit(0)))).cast("int")
-    least = F.get(F.sort_array(F.col("words.n"), asc=False), shared - 1)
-    fixed = bound(least, lambda n: F.array_sort(F.transform(
-        F.filter("words", lambda w: w["n"] >= n), lambda w: F.struct(w["place"], w["code"]))))
-    return (lines.select("leaf", "codes").distinct()
-            .select("leaf", F.xxhash64("codes").alias("shape"), F.size("codes").alias("size"),
-                    F.posexplode("codes").alias("place", "code"))
-            .join(support, ["leaf", "place", "code"])
-            .groupBy("leaf", "shape", "size").agg(F.collect_list(F.struct("place", "code", "n")).alias("words"))
-            .select("leaf", "shape", "size", fixed.alias("fixed"))
-            .select("shape", "size", F.xxhash64("leaf", "fixed").alias("template"), F.size(F.filter(
-                "fixed", lambda w: w["code"] != F.hash(F.lit(NUMBER)))).alias("fixed"))
-            .where(F.col("fixed") >= WORDED * F.col("size")).drop("size"))
+    shared = (F.least("size", F.lit(LEADING))
+              + F.ceil(FIT * F.greatest(F.col("size") - LEADING, F.lit(0)))).cast("int")
+    fixed = bound(F.get("words", shared - 1)["lines"], lambda least: F.transform(
+        F.filter("words", lambda w: w["lines"] >= least), lambda w: w["word"]))
+    # Spark takes the words for as small as their lines, so it must not choose to broadcast them.
+    mixed = (placed.join(support.hint("merge"), "word").groupBy("shape", "size")
+             .agg(F.sort_array(F.collect_list(F.struct("lines", "word")), asc=False).alias("words"))
+             .where(F.size("words") >= shared).select("shape", "size", fixed.alias("fixed"))
+             .select("shape", "size", F.xxhash64("fixed").alias("template"),
+                     F.size(F.filter("fixed", lambda w: w >= 0)).alias("fixed")))
+    return uniform.unionByName(mixed).where(F.col("fixed") >= WORDED * F.col("size")).drop("size")
 
 
 def drop_template_lines(docs: DataFrame) -> DataFrame:
@@ -87,14 +82,15 @@ def drop_template_lines(docs: DataFrame) -> DataFrame:
     and rows of figures stay. A null text stays null and has no lines. Other
     columns are not read.
     """
+    found = materialize(_lines(docs))
     # Only leaves that different texts reach can hold a recurring template.
-    reached = materialize(_lines(docs).groupBy("leaf").agg(
-        F.min("text_key").alias("a"), F.max("text_key").alias("b")).where("a < b").select("leaf"))
-    lines = materialize(_lines(docs, codes=True).join(reached, "leaf", "left_semi")
-                        .dropDuplicates(["text_key", "line"]))
-    following = materialize(
-        lines.select("text_key", "line", F.xxhash64("codes").alias("shape"))
-        .join(line_templates(lines), "shape").select("template", "fixed", "text_key", "line"))
+    reached = materialize(
+        found.where("size > 0").groupBy("leaf").agg(
+            (F.min("text_key") < F.max("text_key")).alias("reached"),
+            (F.min("shape") == F.max("shape")).alias("uniform")).where("reached").drop("reached"))
+    lines = materialize(found.join(reached, "leaf").dropDuplicates(["text_key", "line"]))
+    following = materialize(lines.select("text_key", "line", "shape").join(line_templates(lines), "shape")
+                            .select("template", "fixed", "text_key", "line"))
     recurring = (following.select("template", "fixed", "text_key").distinct()
                  .groupBy("template", "fixed").agg(F.count("*").alias("texts"), F.min("text_key").alias("keeper"))
                  .where((F.col("texts") > 1) & (F.col("texts") * F.col("fixed") >= EVIDENCE))
