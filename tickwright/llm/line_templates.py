@@ -24,17 +24,22 @@ FIT = 0.6
 EVIDENCE = 30
 # Share of a line's places that must hold fixed words, so that rows of figures stay.
 WORDED = 0.33
-# A word with a digit, and what takes its place. Words are looked at from their start only.
-FIGURE = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
+# A word from its first digit on, and what takes its place: words with a digit then end in it.
+FIGURE = r"[0-9][^\x20\x09-\x0D]*+"
 NUMBER = "0"
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line: hash of its text, number, ``masked`` line, and its words' number, leaf and ``shape``."""
+    # Few lines hold figures, so only those are taken apart to mask the whole word.
+    whole = F.array_join(F.transform(
+        words_of(F.col("part")), lambda w: F.when(w.endswith(NUMBER), NUMBER).otherwise(w)), " ")
     words = words_of(F.col("masked"))
     return (docs.where("text is not null")
             .select(F.xxhash64("text").alias("text_key"), F.posexplode(
-                F.split(F.regexp_replace("text", FIGURE, NUMBER), "\n")).alias("line", "masked"))
+                F.split(F.regexp_replace("text", FIGURE, NUMBER), "\n")).alias("line", "part"))
+            .select("text_key", "line", F.when(F.contains("part", F.lit(NUMBER)), whole)
+                    .otherwise(F.col("part")).alias("masked"))
             .select("text_key", "line", "masked", F.size(words).alias("size"),
                     F.xxhash64(F.size(words), F.slice(words, 1, LEADING)).alias("leaf"),
                     F.xxhash64(words).alias("shape")))
