@@ -35,8 +35,9 @@ def _lines(docs: DataFrame) -> DataFrame:
     whole = F.array_join(F.transform(
         words_of(F.col("part")), lambda w: F.when(w.endswith(NUMBER), NUMBER).otherwise(w)), " ")
     words = words_of(F.col("masked"))
-    return (docs.where("text is not null")
-            .select(F.xxhash64("text").alias("text_key"), F.posexplode(
+    # The text is hashed before its lines are dealt out, or each line would hash it again.
+    return (docs.where("text is not null").select(F.xxhash64("text").alias("text_key"), "text")
+            .select("text_key", F.posexplode(
                 F.split(F.regexp_replace("text", FIGURE, NUMBER), "\n")).alias("line", "part"))
             .select("text_key", "line", F.when(F.contains("part", F.lit(NUMBER)), whole)
                     .otherwise(F.col("part")).alias("masked"))
