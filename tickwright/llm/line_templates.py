@@ -27,6 +27,8 @@ WORDED = 0.33
 # A word from its first digit on, and what takes its place: words with a digit then end in it.
 FIGURE = r"[0-9][^\x20\x09-\x0D]*+"
 NUMBER = "0"
+# Bits that tell leaves which several texts reach from most others: 16 MB, whatever the input.
+LEAF_BITS = 1 << 27
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -46,6 +48,21 @@ def _lines(docs: DataFrame) -> DataFrame:
                     F.xxhash64(words).alias("shape")))
 
 
+def _likely(lines: DataFrame, leaves: DataFrame) -> DataFrame:
+    """Lines whose ``leaf`` is among ``leaves``, and a few others.
+
+    Most lines go before a join has to shuffle them with their words. Each leaf sets one
+    of ``LEAF_BITS`` bits, which lie in rows of 4 KB.
+    """
+    bit = F.pmod("leaf", F.lit(LEAF_BITS))
+    bits = (leaves.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("of"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")))
+    place = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(place, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.call_function("getbit", byte, F.pmod(place, F.lit(8)).cast("int")) == 1
+    return lines.join(F.broadcast(bits), F.bitmap_bucket_number(bit) == F.col("of")).where(is_set).drop("of", "bits")
+
+
 def line_templates(lines: DataFrame) -> DataFrame:
     """Template of each ``shape`` of line: ``template`` and its number of ``fixed`` words.
 
@@ -94,7 +111,7 @@ def drop_template_lines(docs: DataFrame) -> DataFrame:
         found.where("size > 0").groupBy("leaf").agg(
             (F.min("text_key") < F.max("text_key")).alias("reached"),
             (F.min("shape") == F.max("shape")).alias("uniform")).where("reached").drop("reached"))
-    lines = materialize(found.join(reached, "leaf").dropDuplicates(["text_key", "line"]))
+    lines = materialize(_likely(found, reached).join(reached, "leaf").dropDuplicates(["text_key", "line"]))
     following = materialize(lines.select("text_key", "line", "shape").join(line_templates(lines), "shape")
                             .select("template", "fixed", "text_key", "line"))
     recurring = (following.select("template", "fixed", "text_key").distinct()
@@ -106,8 +123,9 @@ def drop_template_lines(docs: DataFrame) -> DataFrame:
     split = F.split("text", "\n")
     others = bound(split, lambda lines: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped"), lambda i: F.get(lines, i)), "\n"))
+    # The lists grow with the input and are far larger in memory than stored, so they aren't broadcast.
     return (docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-            .join(dropped, "text_key", "left")
+            .join(dropped.hint("merge"), "text_key", "left")
             .select("doc_id",
                     F.when(F.col("text").isNull(), 0).otherwise(F.size(split))
                     .cast("long").alias("n_lines"),
